@@ -129,11 +129,11 @@ def normalize_text(c: str | Column) -> Column:
     NULL gives the empty string.  Characters without an ASCII decomposition
     (curly apostrophe, ``œ``, em dash) are deleted, ASCII punctuation separates words.
     """
-    mapped_from, mapped_to, deleted, expansions = folding_tables()
+    mapped_from, mapped_to, expansions = folding_tables()
     text = F.coalesce(col_(c).cast("string"), F.lit(""))
     for ch, folded in expansions:
         text = F.replace(text, F.lit(ch), F.lit(folded))
-    text = F.translate(text, mapped_from + deleted, mapped_to)
+    text = F.translate(text, mapped_from, mapped_to)
     text = F.regexp_replace(text, r"[^\x00-\x7F]", "")
     text = F.regexp_replace(F.lower(text), r"[^a-z0-9]+", " ")
     return F.trim(text)

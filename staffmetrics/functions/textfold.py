@@ -2,9 +2,11 @@
 
 Spark has no NFKD function, so the folding table is derived here, once, from
 Python's ``unicodedata``: a non-ASCII BMP character whose compatibility
-decomposition keeps exactly one ASCII character maps to it, and one whose
-decomposition keeps no ASCII character is deleted.  Those go into a single
-``translate`` call, which Spark evaluates with a hash lookup per character.
+decomposition keeps exactly one ASCII character maps to it.  Those go into a
+single ``translate`` call, which Spark evaluates with a hash lookup per
+character; every other non-ASCII character is then removed by one regular
+expression, so the table stays about a thousand characters long (it is a
+literal in every plan that normalises text).
 
 Characters that fold to several ASCII characters need ``replace`` calls.  Only
 the ranges where such characters plausibly occur in HR labels are covered:
@@ -13,7 +15,7 @@ Additional (U+1E00-U+1EFF), General Punctuation (U+2000-U+206F), Letterlike
 Symbols (U+2100-U+214F) and the Latin ligatures (U+FB00-U+FB4F).  An expansion
 made only of punctuation is folded to one separator character instead, which
 gives the same normalised text.  Other multi-character expansions (enclosed
-numbers, roman numerals, CJK squared units) are deleted like any other
+numbers, roman numerals, CJK squared units) are removed like any other
 character without an ASCII decomposition.
 """
 
@@ -43,15 +45,14 @@ def _in_expansion_ranges(code: int) -> bool:
 
 
 @lru_cache(maxsize=1)
-def folding_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
-    """Return (mapped_from, mapped_to, deleted, expansions).
+def folding_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
+    """Return (mapped_from, mapped_to, expansions).
 
-    ``mapped_from[i]`` folds to ``mapped_to[i]``; characters of ``deleted``
-    fold to nothing; ``expansions`` lists (character, ASCII text) pairs.
+    ``mapped_from[i]`` folds to ``mapped_to[i]``; ``expansions`` lists
+    (character, ASCII text) pairs.  Characters in neither fold to nothing.
     """
     mapped_from: list[str] = []
     mapped_to: list[str] = []
-    deleted: list[str] = []
     expansions: list[tuple[str, str]] = []
     for code in range(0x80, 0x10000):
         if 0xD800 <= code <= 0xDFFF:
@@ -66,6 +67,4 @@ def folding_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
             mapped_to.append(" ")
         elif len(folded) > 1 and _in_expansion_ranges(code):
             expansions.append((ch, folded))
-        else:
-            deleted.append(ch)
-    return "".join(mapped_from), "".join(mapped_to), "".join(deleted), tuple(expansions)
+    return "".join(mapped_from), "".join(mapped_to), tuple(expansions)
