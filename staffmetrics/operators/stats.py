@@ -145,3 +145,43 @@ def value_shares(df: DataFrame, col: str, count_col: str = "lines") -> DataFrame
     return counts.crossJoin(F.broadcast(total)).select(
         col, count_col, (F.col(count_col) / F.col("_total")).alias("share")
     )
+
+
+def rank_cutoff(df: DataFrame, value_col: str, group_col: str, fraction: float,
+                accuracy: int = 100000) -> DataFrame:
+    """Per group, the value of rank ``k = round(fraction * n)`` in ascending order.
+
+    Returns (group, n, k, cutoff): with distinct values, exactly the ``k``
+    lowest rows of a group satisfy ``value <= cutoff`` (none when k is 0).  As
+    in ``exact_quantile``, a sketch brackets the rank and only the rows inside
+    the bracket are ranked, so no task holds a whole group unless the group is
+    smaller than the sketch resolution.
+    """
+    eps = 3.0 / accuracy
+    x = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("x")).filter(F.col("x").isNotNull())
+    s1 = x.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("x").alias("mn"),
+        F.max("x").alias("mx"),
+        F.percentile_approx("x", [max(fraction - eps, 0.0), min(fraction + eps, 1.0)], accuracy).alias("b"),
+    ).select(
+        "g", "n", "mn", "mx", F.col("b")[0].alias("b_lo"), F.col("b")[1].alias("b_hi"),
+        F.round(F.lit(fraction) * F.col("n")).cast("long").alias("k"),
+    )
+    s2 = (
+        x.join(F.broadcast(s1), "g")
+        .groupBy("g", "n", "k", "mn", "mx", "b_lo", "b_hi")
+        .agg(F.count_if(F.col("x") < F.col("b_lo")).alias("below"),
+             F.count_if(F.col("x") <= F.col("b_hi")).alias("upto"))
+    )
+    ok = (F.col("below") < F.col("k")) & (F.col("upto") >= F.col("k"))
+    s2 = s2.select(
+        "g", "n", "k",
+        F.when(ok, F.col("b_lo")).otherwise(F.col("mn")).alias("lo"),
+        F.when(ok, F.col("b_hi")).otherwise(F.col("mx")).alias("hi"),
+        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("base"),
+    )
+    cand = x.join(F.broadcast(s2), "g").filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+    ranked = cand.withColumn("_rank", F.row_number().over(Window.partitionBy("g").orderBy("x")) + F.col("base"))
+    picked = ranked.filter(F.col("_rank") == F.col("k")).select("g", F.col("x").alias("cutoff"))
+    return s2.select("g", "n", "k").join(picked, "g", "left").withColumnRenamed("g", group_col)

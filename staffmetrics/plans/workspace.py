@@ -12,20 +12,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffmetrics.ml import attrition as ml
+from staffmetrics.ml import segments as sg
 from staffmetrics.params import (
     AbsenceParams,
+    ActionParams,
     LearningParams,
+    ModelParams,
     ReviewCountryParams,
     RiskParams,
     RoleParams,
+    SegmentParams,
     ValueParams,
 )
+from staffmetrics.plans import decisions as de
 from staffmetrics.plans import absence as ab
 from staffmetrics.plans import learning as le
 from staffmetrics.plans import risk as rk
 from staffmetrics.plans import roles as ro
 from staffmetrics.plans import value as va
 from staffmetrics.sources import canonical as cn
+from staffmetrics.sources.sinks import materialize
 from staffmetrics.sources.tables import SourceTables
 
 
@@ -36,7 +43,10 @@ class Workspace:
                  learning_params: LearningParams | None = None,
                  absence_params: AbsenceParams | None = None,
                  role_params: RoleParams | None = None,
-                 review_params: ReviewCountryParams | None = None) -> None:
+                 review_params: ReviewCountryParams | None = None,
+                 model_params: ModelParams | None = None,
+                 segment_params: SegmentParams | None = None,
+                 action_params: ActionParams | None = None) -> None:
         self.spark = spark
         self.base_dir = base_dir
         self.raw = SourceTables(spark, base_dir)
@@ -46,6 +56,9 @@ class Workspace:
         self.absence_params = absence_params or AbsenceParams()
         self.role_params = role_params or RoleParams()
         self.review_params = review_params or self.role_params.review_country
+        self.model_params = model_params or ModelParams()
+        self.segment_params = segment_params or SegmentParams()
+        self.action_params = action_params or ActionParams()
 
     # canonical inputs
     @cached_property
@@ -152,7 +165,8 @@ class Workspace:
 
     @cached_property
     def attrition_risk(self) -> DataFrame:
-        return rk.attrition_risk(self.risk_features, self.risk_params)
+        # Every roll-up, the model and the segmentation re-read the scored table.
+        return materialize(rk.attrition_risk(self.risk_features, self.risk_params))
 
     @cached_property
     def latest_risk(self) -> DataFrame:
@@ -234,3 +248,49 @@ class Workspace:
     @cached_property
     def country_year_summary(self) -> DataFrame:
         return ro.country_year_summary(self.role_cost)
+
+    # predictive layer
+    @cached_property
+    def attrition_dataset(self) -> DataFrame:
+        return ml.attrition_dataset(self.attrition_risk, self.model_params)
+
+    @cached_property
+    def attrition_model(self) -> ml.AttritionModel:
+        return ml.fit_attrition_model(self.attrition_dataset, self.model_params)
+
+    @cached_property
+    def attrition_predictions(self) -> DataFrame:
+        return self.attrition_model.predict().select("employee_id", "period", "attrition_probability")
+
+    @cached_property
+    def split(self) -> DataFrame:
+        if "attrition_model" in self.__dict__:
+            return self.attrition_model.split
+        return materialize(ml.stratified_split(self.attrition_dataset, self.model_params))
+
+    @cached_property
+    def segmentation(self) -> sg.Segmentation:
+        return sg.workforce_segments(self.attrition_risk, self.segment_params)
+
+    @cached_property
+    def segment_profile(self) -> DataFrame:
+        return sg.segment_profile(self.segmentation.segments, self.segmentation.imputed, self.segment_params)
+
+    @cached_property
+    def personas(self) -> DataFrame:
+        return sg.personas(self.segment_profile)
+
+    @cached_property
+    def segment_members(self) -> DataFrame:
+        return sg.segment_members(self.segmentation.segments, self.personas, self.segmentation.imputed,
+                                  self.segment_params)
+
+    @cached_property
+    def decision_baseline(self) -> DataFrame:
+        return de.decision_baseline(self.value, self.absence_cost, self.latest_risk,
+                                    self.absence_params.finance_scope, self.action_params)
+
+    @cached_property
+    def recommendations(self) -> DataFrame:
+        return de.recommendations(self.attrition_predictions, self.attrition_risk, self.decision_baseline,
+                                  self.segment_members, self.action_params)

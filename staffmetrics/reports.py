@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffmetrics.ml import attrition as ml
+from staffmetrics.ml import segments as sg
 from staffmetrics.plans import absence as ab
+from staffmetrics.plans import decisions as de
 from staffmetrics.plans import learning as le
 from staffmetrics.plans import risk as rk
 from staffmetrics.plans import roles as ro
@@ -333,3 +336,79 @@ def role_cost_headline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return _kpi_snapshot(Workspace(spark, base_dir))
+
+
+# ------------------------------------------------------------------ predictive layer
+
+
+def attrition_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).attrition_dataset
+
+
+def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).split.select("employee_id", "period", "left_next_6m", "split")
+
+
+def attrition_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return ws.attrition_model.metrics(ws.model_params)
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).attrition_model.feature_importance()
+
+
+def attrition_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).attrition_predictions
+
+
+def _test_rows_with_risk_score(ws: Workspace) -> DataFrame:
+    test = ws.split.filter(F.col("split") == "test").select("employee_id", "period", "left_next_6m")
+    return test.join(ws.attrition_risk.select("employee_id", "period", "risk_score"), ["employee_id", "period"])
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ml.roc_auc(_test_rows_with_risk_score(Workspace(spark, base_dir)), "risk_score")
+
+
+def top_decile_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return ml.top_decile_capture(_test_rows_with_risk_score(ws), "risk_score", top_fraction=ws.model_params.top_fraction)
+
+
+def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return sg.standardize(sg.imputed_latest(ws.attrition_risk, ws.segment_params), ws.segment_params)
+
+
+def workforce_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).segmentation.segments
+
+
+def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).segment_profile
+
+
+def personas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).personas
+
+
+def segment_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).segment_members
+
+
+def decision_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).decision_baseline
+
+
+def recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).recommendations
+
+
+def program_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return de.program_summary(Workspace(spark, base_dir).recommendations)
+
+
+def scenario_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return de.scenario_projection(ws.decision_baseline, de.lever_table(spark))
