@@ -3,8 +3,8 @@
 Each function takes a SparkSession and the folder holding the source tables
 (``<base_dir>/<table>.parquet``) and returns the result as a DataFrame with
 its published columns.  Functions build what they need through a
-``Workspace``; call the family jobs in ``staffmetrics.plans.jobs`` to compute
-and write many tables over shared intermediates.
+``Workspace``; pass one ``ws`` to several calls to share intermediates, as
+``staffmetrics.plans.jobs`` does when it writes every family's tables.
 """
 
 from __future__ import annotations
@@ -25,390 +25,395 @@ from staffmetrics.plans.workspace import Workspace
 from staffmetrics.sources import canonical as cn
 from staffmetrics.operators.stats import value_shares
 
+def _ws(spark: SparkSession, base_dir: str, ws: Workspace | None) -> Workspace:
+    return ws if ws is not None else Workspace(spark, base_dir)
+
+
 # ------------------------------------------------------------- canonical inputs
 
 
-def canonical_staff_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).staff
+def canonical_staff_months(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).staff
 
 
-def canonical_absence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).absence
+def canonical_absence(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).absence
 
 
-def canonical_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).training
+def canonical_training(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).training
 
 
-def canonical_appraisals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).appraisals
+def canonical_appraisals(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).appraisals
 
 
 # ------------------------------------------------------------------ value
 
 
-def value_creation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).value.select(*va.VALUE_COLUMNS)
+def value_creation(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).value.select(*va.VALUE_COLUMNS)
 
 
-def value_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return va.value_trend(Workspace(spark, base_dir).value)
+def value_trend(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return va.value_trend(_ws(spark, base_dir, ws).value)
 
 
-def value_headline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return va.value_headline(Workspace(spark, base_dir).value)
+def value_headline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return va.value_headline(_ws(spark, base_dir, ws).value)
 
 
 # ------------------------------------------------------------------ absence
 
 
-def absence_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).absence_standardized
+def absence_standardized(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).absence_standardized
 
 
-def panel_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).dimension
+def panel_dimension(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).dimension
 
 
-def absence_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).absence_fact
+def absence_fact(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).absence_fact
 
 
-def monthly_drag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).monthly_drag
+def monthly_drag(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).monthly_drag
 
 
-def finance_reference(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).finance
+def finance_reference(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).finance
 
 
-def absence_cost(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).absence_cost
+def absence_cost(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).absence_cost
 
 
-def entity_year_drag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).entity_year_drag
+def entity_year_drag(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).entity_year_drag
 
 
-def reason_group_year_drag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).reason_group_year_drag
+def reason_group_year_drag(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).reason_group_year_drag
 
 
-def reason_detail_year_drag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).reason_detail_year_drag
+def reason_detail_year_drag(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).reason_detail_year_drag
 
 
-def latest_entity_drag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).latest_entity_drag
+def latest_entity_drag(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).latest_entity_drag
 
 
-def latest_reason_group_drag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).latest_reason_group_drag
+def latest_reason_group_drag(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).latest_reason_group_drag
 
 
-def latest_reason_detail_drag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).latest_reason_detail_drag
+def latest_reason_detail_drag(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).latest_reason_detail_drag
 
 
-def top_absence_loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def top_absence_loads(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return ab.top_absence_loads(ws.absence_fact, ws.absence_params)
 
 
-def absence_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def absence_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return ab.absence_summary(ws.absence_cost, ws.latest_entity_drag, ws.latest_reason_group_drag)
 
 
-def absence_headline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ab.absence_headline(Workspace(spark, base_dir).absence_cost)
+def absence_headline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ab.absence_headline(_ws(spark, base_dir, ws).absence_cost)
 
 
-def absence_reason_shares(spark: SparkSession, base_dir: str) -> DataFrame:
-    return value_shares(Workspace(spark, base_dir).absence, "reason_group", "lines")
+def absence_reason_shares(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return value_shares(_ws(spark, base_dir, ws).absence, "reason_group", "lines")
 
 
 # ------------------------------------------------------------------ risk
 
 
-def employee_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).employee_month.select(*rk.EMPLOYEE_MONTH_COLUMNS)
+def employee_month(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).employee_month.select(*rk.EMPLOYEE_MONTH_COLUMNS)
 
 
-def leave_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def leave_label(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return rk.leave_label(ws.employee_month, ws.risk_params)
 
 
-def absence_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).absence_monthly
+def absence_monthly(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).absence_monthly
 
 
-def training_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).training_monthly
+def training_monthly(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).training_monthly
 
 
-def performance_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).performance_yearly
+def performance_yearly(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).performance_yearly
 
 
-def risk_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).risk_features.select(*rk.RISK_FEATURE_COLUMNS)
+def risk_features(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).risk_features.select(*rk.RISK_FEATURE_COLUMNS)
 
 
-def attrition_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).attrition_risk
+def attrition_risk(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).attrition_risk
 
 
-def risk_quantile_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def risk_quantile_stats(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return rk.risk_quantile_stats(ws.risk_features, ws.attrition_risk, ws.risk_params)
 
 
-def risk_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.risk_quantiles_approx(Workspace(spark, base_dir).attrition_risk)
+def risk_quantiles_approx(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return rk.risk_quantiles_approx(_ws(spark, base_dir, ws).attrition_risk)
 
 
-def latest_risk_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).latest_risk
+def latest_risk_table(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).latest_risk
 
 
-def entity_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).entity_risk
+def entity_risk(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).entity_risk
 
 
-def job_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).job_risk
+def job_risk(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).job_risk
 
 
-def segment_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.group_risk(Workspace(spark, base_dir).latest_risk, ["country", "entity", "job"])
+def segment_risk_rollup(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return rk.group_risk(_ws(spark, base_dir, ws).latest_risk, ["country", "entity", "job"])
 
 
-def risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).risk_trend
+def risk_trend(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).risk_trend
 
 
-def risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def risk_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return rk.risk_summary(ws.latest_risk, ws.risk_trend, ws.entity_risk, ws.job_risk)
 
 
-def risk_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.risk_band_distribution(Workspace(spark, base_dir).latest_risk)
+def risk_band_distribution(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return rk.risk_band_distribution(_ws(spark, base_dir, ws).latest_risk)
 
 
-def risk_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.risk_histogram(Workspace(spark, base_dir).latest_risk)
+def risk_histogram(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return rk.risk_histogram(_ws(spark, base_dir, ws).latest_risk)
 
 
-def risk_headline(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def risk_headline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return rk.risk_headline(ws.latest_risk, ws.risk_trend)
 
 
 # ------------------------------------------------------------------ learning
 
 
-def employee_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).employee_year
+def employee_year(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).employee_year
 
 
-def training_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).training_yearly
+def training_yearly(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).training_yearly
 
 
-def quick_review_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).quick_review_yearly
+def quick_review_yearly(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).quick_review_yearly
 
 
-def cold_review_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).cold_review_yearly
+def cold_review_yearly(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).cold_review_yearly
 
 
-def learning_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).learning
+def learning_performance(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).learning
 
 
-def latest_learning(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).latest_learning
+def latest_learning(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).latest_learning
 
 
-def learning_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).learning_yearly_summary
+def learning_yearly_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).learning_yearly_summary
 
 
-def trained_vs_non_trained(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).trained_vs_non_trained
+def trained_vs_non_trained(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).trained_vs_non_trained
 
 
-def entity_learning(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).entity_learning
+def entity_learning(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).entity_learning
 
 
-def training_performance_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return le.training_performance_pairs(Workspace(spark, base_dir).learning)
+def training_performance_pairs(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return le.training_performance_pairs(_ws(spark, base_dir, ws).learning)
 
 
-def training_impact_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return le.training_impact_pairs(Workspace(spark, base_dir).learning)
+def training_impact_pairs(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return le.training_impact_pairs(_ws(spark, base_dir, ws).learning)
 
 
-def learning_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def learning_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return le.learning_summary(
         ws.learning_yearly_summary, ws.trained_vs_non_trained, le.training_performance_pairs(ws.learning),
         le.training_impact_pairs(ws.learning), ws.entity_learning,
     )
 
 
-def learning_headline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return le.learning_headline(Workspace(spark, base_dir).learning_yearly_summary)
+def learning_headline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return le.learning_headline(_ws(spark, base_dir, ws).learning_yearly_summary)
 
 
 # ------------------------------------------------------------------ role cost
 
 
-def compensation_long(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).compensation_long
+def compensation_long(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).compensation_long
 
 
-def employee_year_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).employee_year_roles.drop("row_id")
+def employee_year_roles(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).employee_year_roles.drop("row_id")
 
 
-def role_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).role_performance
+def role_performance(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).role_performance
 
 
-def role_cost(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).role_cost
+def role_cost(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).role_cost
 
 
-def latest_role_cost(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).latest_role_cost
+def latest_role_cost(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).latest_role_cost
 
 
-def country_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).country_year_summary
+def country_year_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).country_year_summary
 
 
-def quadrant_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.quadrant_summary(Workspace(spark, base_dir).latest_role_cost)
+def quadrant_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ro.quadrant_summary(_ws(spark, base_dir, ws).latest_role_cost)
 
 
-def join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def join_coverage(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return ro.join_coverage(ws.employee_year_roles, ws.compensation_long)
 
 
-def efficiency_risk_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.efficiency_risk_roles(Workspace(spark, base_dir).latest_role_cost)
+def efficiency_risk_roles(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ro.efficiency_risk_roles(_ws(spark, base_dir, ws).latest_role_cost)
 
 
-def strategic_high_value_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.strategic_high_value_roles(Workspace(spark, base_dir).latest_role_cost)
+def strategic_high_value_roles(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ro.strategic_high_value_roles(_ws(spark, base_dir, ws).latest_role_cost)
 
 
-def retention_risk_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.retention_risk_roles(Workspace(spark, base_dir).latest_role_cost)
+def retention_risk_roles(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ro.retention_risk_roles(_ws(spark, base_dir, ws).latest_role_cost)
 
 
-def country_trend_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.country_trend_matrix(Workspace(spark, base_dir).country_year_summary)
+def country_trend_matrix(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ro.country_trend_matrix(_ws(spark, base_dir, ws).country_year_summary)
 
 
-def cost_performance_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.cost_performance_pairs(Workspace(spark, base_dir).latest_role_cost)
+def cost_performance_pairs(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ro.cost_performance_pairs(_ws(spark, base_dir, ws).latest_role_cost)
 
 
-def role_cost_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.role_cost_summary(Workspace(spark, base_dir).latest_role_cost)
+def role_cost_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ro.role_cost_summary(_ws(spark, base_dir, ws).latest_role_cost)
 
 
-def role_cost_headline(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def role_cost_headline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return ro.role_cost_headline(ws.latest_role_cost, ws.country_year_summary)
 
 
 # ------------------------------------------------------------------ cross-family
 
 
-def kpi_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _kpi_snapshot(Workspace(spark, base_dir))
+def kpi_snapshot(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _kpi_snapshot(_ws(spark, base_dir, ws))
 
 
 # ------------------------------------------------------------------ predictive layer
 
 
-def attrition_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).attrition_dataset
+def attrition_dataset(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).attrition_dataset
 
 
-def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).split.select("employee_id", "period", "left_next_6m", "split")
+def stratified_split(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).split.select("employee_id", "period", "left_next_6m", "split")
 
 
-def attrition_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def attrition_model(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return ws.attrition_model.metrics(ws.model_params)
 
 
-def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).attrition_model.feature_importance()
+def feature_importance(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).attrition_model.feature_importance()
 
 
-def attrition_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).attrition_predictions
+def attrition_predictions(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).attrition_predictions
 
 
 def _test_rows_with_risk_score(ws: Workspace) -> DataFrame:
+    """Holdout rows of the split with the rule-based risk score."""
     test = ws.split.filter(F.col("split") == "test").select("employee_id", "period", "left_next_6m")
     return test.join(ws.attrition_risk.select("employee_id", "period", "risk_score"), ["employee_id", "period"])
 
 
-def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ml.roc_auc(_test_rows_with_risk_score(Workspace(spark, base_dir)), "risk_score")
+def roc_auc(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return ml.roc_auc(_test_rows_with_risk_score(_ws(spark, base_dir, ws)), "risk_score")
 
 
-def top_decile_capture(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def top_decile_capture(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return ml.top_decile_capture(_test_rows_with_risk_score(ws), "risk_score", top_fraction=ws.model_params.top_fraction)
 
 
-def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def standardize_features(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return sg.standardize(sg.imputed_latest(ws.attrition_risk, ws.segment_params), ws.segment_params)
 
 
-def workforce_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).segmentation.segments
+def workforce_segments(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).segmentation.segments
 
 
-def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).segment_profile
+def segment_profile(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).segment_profile
 
 
-def personas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).personas
+def personas(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).personas
 
 
-def segment_members(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).segment_members
+def segment_members(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).segment_members
 
 
-def decision_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).decision_baseline
+def decision_baseline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).decision_baseline
 
 
-def recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workspace(spark, base_dir).recommendations
+def recommendations(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return _ws(spark, base_dir, ws).recommendations
 
 
-def program_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return de.program_summary(Workspace(spark, base_dir).recommendations)
+def program_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return de.program_summary(_ws(spark, base_dir, ws).recommendations)
 
 
-def scenario_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    ws = Workspace(spark, base_dir)
+def scenario_projection(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
     return de.scenario_projection(ws.decision_baseline, de.lever_table(spark))
