@@ -22,7 +22,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffmetrics.operators.stats import discrete_quantiles, exact_quantile, rank_cutoff
+from staffmetrics.operators.stats import column_medians, exact_quantile, rank_cutoff
 from staffmetrics.params import ModelParams
 from staffmetrics.sources.sinks import checkpoint_dir, materialize
 
@@ -36,9 +36,7 @@ def feature_medians(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
     half-point scores or a per-segment rate, so its distinct values stay few
     and ``percentile``'s value map is small.
     """
-    meds = discrete_quantiles(df, features[0], [0.5], [f"_m_{features[0]}"])
-    for f in features[1:]:
-        meds = meds.crossJoin(discrete_quantiles(df, f, [0.5], [f"_m_{f}"]))
+    meds = column_medians(df, features, "_m_")
     return meds.select(*[F.coalesce(F.col(f"_m_{f}"), F.lit(0.0)).alias(f"_m_{f}") for f in features])
 
 

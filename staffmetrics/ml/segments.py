@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffmetrics.operators.ordered import latest_rows
-from staffmetrics.operators.stats import discrete_quantiles
+from staffmetrics.operators.stats import column_medians
 from staffmetrics.params import SegmentParams
 from staffmetrics.sources.sinks import materialize
 
@@ -33,9 +33,7 @@ def imputed_latest(risk: DataFrame, params: SegmentParams | None = None) -> Data
     p = params or SegmentParams()
     latest = latest_rows(risk, "period").filter(F.col("employee_id").isNotNull())
     latest = latest.withColumns({f: F.col(f).cast("double") for f in p.features})
-    meds = discrete_quantiles(latest, p.features[0], [0.5], [f"_m_{p.features[0]}"])
-    for f in p.features[1:]:
-        meds = meds.crossJoin(discrete_quantiles(latest, f, [0.5], [f"_m_{f}"]))
+    meds = column_medians(latest, p.features, "_m_")
     filled = latest.crossJoin(F.broadcast(meds)).withColumns(
         {f: F.coalesce(F.col(f), F.col(f"_m_{f}")) for f in p.features}
     )
@@ -113,9 +111,7 @@ def segment_profile(segments: DataFrame, imputed: DataFrame, params: SegmentPara
 def personas(profile: DataFrame) -> DataFrame:
     """Persona per segment from its profile against the median segment; repeats numbered."""
     cols = ("avg_tenure_months", "avg_absence_days_12m", "avg_training_hours_12m", "avg_performance_score")
-    med = discrete_quantiles(profile, cols[0], [0.5], [f"_med_{cols[0]}"])
-    for c in cols[1:]:
-        med = med.crossJoin(discrete_quantiles(profile, c, [0.5], [f"_med_{c}"]))
+    med = column_medians(profile, cols, "_med_")
     perf, ten = F.col("avg_performance_score"), F.col("avg_tenure_months")
     absence, train = F.col("avg_absence_days_12m"), F.col("avg_training_hours_12m")
     m_perf, m_ten = F.col("_med_avg_performance_score"), F.col("_med_avg_tenure_months")

@@ -185,3 +185,12 @@ def rank_cutoff(df: DataFrame, value_col: str, group_col: str, fraction: float,
     ranked = cand.withColumn("_rank", F.row_number().over(Window.partitionBy("g").orderBy("x")) + F.col("base"))
     picked = ranked.filter(F.col("_rank") == F.col("k")).select("g", F.col("x").alias("cutoff"))
     return s2.select("g", "n", "k").join(picked, "g", "left").withColumnRenamed("g", group_col)
+
+
+def column_medians(df: DataFrame, cols: Sequence[str], prefix: str = "_m_") -> DataFrame:
+    """One row: the interpolated median of each column, all in one aggregation pass.
+
+    For columns with few distinct values (counts, hours, scores, clipped
+    transforms of them), as ``discrete_quantiles``.
+    """
+    return df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"{prefix}{c}") for c in cols])
