@@ -64,7 +64,8 @@ def employee_month(staff: DataFrame) -> DataFrame:
 def leave_label(emp_month: DataFrame, params: RiskParams | None = None) -> DataFrame:
     """(employee_id, period, left_next_6m) for every employee-month."""
     p = params or RiskParams()
-    return forward_absence_label(emp_month.select("employee_id", "period"), horizon=p.horizon_months)
+    labelled = forward_absence_label(emp_month.select("employee_id", "period"), horizon=p.horizon_months)
+    return labelled.select("employee_id", "period", "left_next_6m")
 
 
 def absence_monthly(absence: DataFrame) -> DataFrame:
