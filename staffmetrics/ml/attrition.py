@@ -183,6 +183,25 @@ def default_model_path(dataset: DataFrame) -> str | None:
     return f"{folder.rstrip('/')}/models/attrition-{uuid.uuid4().hex}"
 
 
+def fit_partitions(train: DataFrame, params: ModelParams | None = None) -> DataFrame:
+    """Spread the train rows over max(cores, rows / rows_per_fit_partition) partitions.
+
+    Each boosting round is a few short Spark jobs over every partition, so on a
+    small table extra partitions only add task overhead, while on a large one
+    the partition count grows with the rows and every partition stays bounded.
+    """
+    p = params or ModelParams()
+    rows = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    wanted = max(cores, -(-rows // p.rows_per_fit_partition))
+    current = train.rdd.getNumPartitions()
+    if wanted < current:
+        return train.coalesce(wanted)
+    if wanted > current:
+        return train.repartition(wanted)
+    return train
+
+
 def fit_attrition_model(dataset: DataFrame, params: ModelParams | None = None,
                         model_path: str | None = None, save: bool = True) -> AttritionModel:
     """Split, fit the boosted trees on the train rows and save the fitted pipeline.
@@ -199,7 +218,7 @@ def fit_attrition_model(dataset: DataFrame, params: ModelParams | None = None,
         seed=p.seed,
     )
     train = split.filter(F.col("split") == "train").withColumn("_label", F.col(LABEL).cast("double"))
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(fit_partitions(train, p))
     path = None
     if save:
         path = model_path or default_model_path(data)

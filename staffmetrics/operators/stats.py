@@ -12,36 +12,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantile(df: DataFrame, value_col: str, prob: float, out_col: str,
-                   accuracy: int = 100000) -> DataFrame:
-    """Linear-interpolated quantile (as ``percentile``) of a continuous column.
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], out_cols: Sequence[str],
+                    accuracy: int = 100000) -> DataFrame:
+    """Linear-interpolated quantiles (as ``percentile``) of a continuous column, one row.
 
     Spark's exact ``percentile`` keeps a map of every distinct value in one
     final task, which does not scale for a continuous score over billions of
-    rows.  Here a ``percentile_approx`` sketch brackets the wanted ranks, the
-    rows below the bracket are counted, and only the rows inside the bracket
-    (about 6/accuracy of the data) are ranked exactly.  When the bracket misses
-    the ranks, which only happens for inputs smaller than ``accuracy`` rows, the
-    whole (small) column is ranked instead, so the answer is always exact.
-    NULLs are ignored; the result is NULL for an empty column.
+    rows.  Here one ``percentile_approx`` sketch brackets every wanted rank,
+    one pass counts the rows below each bracket, and only the rows inside a
+    bracket (about 6/accuracy of the data per quantile) are ranked exactly, in
+    a window partitioned by quantile.  When a bracket misses its ranks, which
+    only happens for inputs smaller than ``accuracy`` rows, the whole (small)
+    column is ranked for that quantile instead, so the answer is always exact.
+    All quantiles share the same three passes.  NULLs and NaNs are ignored; the
+    results are NULL for an empty column.
     """
+    probs = [float(q) for q in probs]
     eps = 3.0 / accuracy
+    spark = df.sparkSession
     x = df.select(F.col(value_col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    s1 = x.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("mn"),
-        F.max("x").alias("mx"),
-        F.percentile_approx("x", [max(prob - eps, 0.0), min(prob + eps, 1.0)], accuracy).alias("b"),
-    ).select(
-        "n", "mn", "mx",
-        F.col("b")[0].alias("b_lo"), F.col("b")[1].alias("b_hi"),
-        F.floor(F.lit(prob) * (F.col("n") - 1)).cast("long").alias("k_lo"),
-        F.ceil(F.lit(prob) * (F.col("n") - 1)).cast("long").alias("k_hi"),
-        (F.lit(prob) * (F.col("n") - 1) - F.floor(F.lit(prob) * (F.col("n") - 1))).alias("frac"),
+    edges = [e for q in probs for e in (max(q - eps, 0.0), min(q + eps, 1.0))]
+    sketch = x.agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
+        F.percentile_approx("x", edges, accuracy).alias("b"),
     )
+    wanted = spark.createDataFrame([(i, q) for i, q in enumerate(probs)], "i int, q double")
+    pos = F.col("q") * (F.col("n") - 1)
+    s1 = wanted.crossJoin(sketch).select(
+        "i", "mn", "mx",
+        F.element_at("b", 2 * F.col("i") + 1).alias("b_lo"),
+        F.element_at("b", 2 * F.col("i") + 2).alias("b_hi"),
+        F.floor(pos).cast("long").alias("k_lo"),
+        F.ceil(pos).cast("long").alias("k_hi"),
+        (pos - F.floor(pos)).alias("frac"),
+    )
+    # One pass: rows below and up to each bracket (a handful of quantiles, broadcast).
     s2 = (
         x.crossJoin(F.broadcast(s1))
-        .groupBy("n", "mn", "mx", "b_lo", "b_hi", "k_lo", "k_hi", "frac")
+        .groupBy("i", "mn", "mx", "b_lo", "b_hi", "k_lo", "k_hi", "frac")
         .agg(
             F.count_if(F.col("x") < F.col("b_lo")).alias("below"),
             F.count_if(F.col("x") <= F.col("b_hi")).alias("upto"),
@@ -49,7 +57,7 @@ def exact_quantile(df: DataFrame, value_col: str, prob: float, out_col: str,
     )
     ok = (F.col("below") <= F.col("k_lo")) & (F.col("upto") > F.col("k_hi"))
     s2 = s2.select(
-        "k_lo", "k_hi", "frac",
+        "i", "k_lo", "k_hi", "frac",
         F.when(ok, F.col("b_lo")).otherwise(F.col("mn")).alias("lo"),
         F.when(ok, F.col("b_hi")).otherwise(F.col("mx")).alias("hi"),
         F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("base"),
@@ -57,19 +65,25 @@ def exact_quantile(df: DataFrame, value_col: str, prob: float, out_col: str,
     cand = (
         x.crossJoin(F.broadcast(s2))
         .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-        .groupBy("x", "k_lo", "k_hi", "frac", "base")
+        .groupBy("i", "x", "k_lo", "k_hi", "frac", "base")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    cum = F.sum("c").over(Window.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)) + F.col("base")
-    ranked = cand.withColumn("cum", cum)
-    picked = ranked.agg(
+    w = Window.partitionBy("i").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cand.withColumn("cum", F.sum("c").over(w) + F.col("base"))
+    picked = ranked.groupBy("i").agg(
         F.min(F.when(F.col("cum") > F.col("k_lo"), F.col("x"))).alias("v_lo"),
         F.min(F.when(F.col("cum") > F.col("k_hi"), F.col("x"))).alias("v_hi"),
         F.first("frac").alias("frac"),
+    ).select("i", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v"))
+    return wanted.join(picked, "i", "left").agg(
+        *[F.max(F.when(F.col("i") == j, F.col("v"))).alias(o) for j, o in enumerate(out_cols)]
     )
-    return picked.select(
-        (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias(out_col)
-    )
+
+
+def exact_quantile(df: DataFrame, value_col: str, prob: float, out_col: str,
+                   accuracy: int = 100000) -> DataFrame:
+    """One exact interpolated quantile; see ``exact_quantiles``."""
+    return exact_quantiles(df, value_col, [prob], [out_col], accuracy)
 
 
 def discrete_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], out_cols: Sequence[str],

@@ -95,6 +95,9 @@ class ModelParams:
     depth: int = 3
     step: float = 0.07
     top_fraction: float = 0.10
+    # Boosting runs a few Spark jobs per tree, so the train rows are spread over
+    # as few partitions as keep every core busy and each partition this size or less.
+    rows_per_fit_partition: int = 2_000_000
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from staffmetrics.operators.panel import forward_absence_label, trailing_sums
 from staffmetrics.operators.stats import (
     discrete_quantiles,
     equal_width_histogram,
-    exact_quantile,
+    exact_quantiles,
     fallback_positive,
 )
 from staffmetrics.params import RiskParams
@@ -204,9 +204,8 @@ def score_band_cuts(scored: DataFrame, params: RiskParams | None = None) -> Data
     """One row: exact q33 and q67 of the risk score over all rows."""
     p = params or RiskParams()
     lo_q, hi_q = p.band_quantiles
-    q_lo = exact_quantile(scored, "risk_score", lo_q, "q33_risk_score", p.quantile_sketch_accuracy)
-    q_hi = exact_quantile(scored, "risk_score", hi_q, "q67_risk_score", p.quantile_sketch_accuracy)
-    return q_lo.crossJoin(q_hi)
+    return exact_quantiles(scored, "risk_score", [lo_q, hi_q], ["q33_risk_score", "q67_risk_score"],
+                           p.quantile_sketch_accuracy)
 
 
 def band_scores(scored: DataFrame, cuts: DataFrame, params: RiskParams | None = None) -> DataFrame:
@@ -226,7 +225,9 @@ def attrition_risk(features: DataFrame, params: RiskParams | None = None) -> Dat
     p = params or RiskParams()
     feats = materialize(features)
     scored = materialize(score_features(feats, feature_statistics(feats, p), segment_rates(feats, p), p))
-    return band_scores(scored, score_band_cuts(scored, p), p).select(*RISK_COLUMNS)
+    # The cuts are one row: written once, so readers of the banded table do not re-rank the scores.
+    cuts = materialize(score_band_cuts(scored, p))
+    return band_scores(scored, cuts, p).select(*RISK_COLUMNS)
 
 
 def risk_quantile_stats(features: DataFrame, risk: DataFrame, params: RiskParams | None = None) -> DataFrame:

@@ -165,8 +165,9 @@ class Workspace:
 
     @cached_property
     def attrition_risk(self) -> DataFrame:
-        # Every roll-up, the model and the segmentation re-read the scored table.
-        return materialize(rk.attrition_risk(self.risk_features, self.risk_params))
+        # Every roll-up, the model and the segmentation re-read the scored table, which is
+        # written once inside attrition_risk; banding it is a projection with one-row cuts.
+        return rk.attrition_risk(self.risk_features, self.risk_params)
 
     @cached_property
     def latest_risk(self) -> DataFrame:

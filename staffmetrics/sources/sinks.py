@@ -1,14 +1,19 @@
 """Persistence: lineage cuts and published result tables.
 
-Lineage is cut with reliable checkpoints in the folder the session names in
-``spark.checkpoint.dir`` (a shared file system on a cluster), never with local
-checkpoints, so a lost executor only costs a recomputation of the stage that
-reads the checkpoint.  Result tables are written as Parquet with
-``mode("overwrite")`` so that a rerun after a failure replaces, never appends.
+Lineage is cut by writing the table as Parquet under the folder the session
+names in ``spark.checkpoint.dir`` (a shared file system on a cluster) and
+reading it back, never with local checkpoints, so a lost executor only costs a
+recomputation of the stage that reads the written files.  A written table is
+computed once (an RDD checkpoint of an unpersisted DataFrame computes it twice:
+once for the action, once for the checkpoint files), and its read-back gets
+column pruning, filter pushdown and file-size statistics for join planning.
+Result tables are written with ``mode("overwrite")`` so that a rerun after a
+failure replaces, never appends.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +27,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several statistics or outputs re-read.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder;
-    otherwise the table stays lazy (and is recomputed by each reader).
+    Writes the table once as Parquet in a fresh folder under the session's
+    checkpoint folder and returns its read-back; without a checkpoint folder
+    the table stays lazy (and is recomputed by each reader).
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return df
+    path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:

@@ -13,7 +13,7 @@ from staffmetrics.ml import attrition as ml
 from staffmetrics.ml import segments as sg
 from staffmetrics.operators.ordered import dedupe_ordered, latest_rows
 from staffmetrics.operators.panel import forward_absence_label
-from staffmetrics.operators.stats import equal_width_histogram, exact_quantile, rank_cutoff
+from staffmetrics.operators.stats import equal_width_histogram, exact_quantile, exact_quantiles, rank_cutoff
 from staffmetrics.params import DEFAULT_LEVERS, ModelParams
 from staffmetrics.plans import decisions as de
 
@@ -28,6 +28,22 @@ def test_exact_quantile_matches_numpy(spark, n, accuracy):
         assert got == pytest.approx(float(np.percentile([v for v in values if v is not None], q * 100)))
 
 
+@pytest.mark.parametrize("n,accuracy", [(0, 100), (2, 100), (900, 100), (4000, 50)])
+def test_exact_quantiles_share_passes_and_match_numpy(spark, n, accuracy):
+    rng = random.Random(n + 1)
+    # Ties, NULLs and a NaN mixed in; NULL and NaN are ignored.
+    values = [float(rng.randint(0, 40)) / 4 for _ in range(n // 2)] + [rng.random() for _ in range(n - n // 2)]
+    df = spark.createDataFrame([(v,) for v in values + [None, float("nan")]], "x double")
+    probs = [0.0, 0.1, 0.33, 0.67, 0.9, 1.0]
+    got = exact_quantiles(df, "x", probs, [f"q{i}" for i in range(len(probs))], accuracy).collect()
+    assert len(got) == 1
+    for i, q in enumerate(probs):
+        if not values:
+            assert got[0][f"q{i}"] is None
+        else:
+            assert got[0][f"q{i}"] == pytest.approx(float(np.percentile(values, q * 100)))
+
+
 def test_rank_cutoff_selects_k_lowest(spark):
     rng = random.Random(3)
     rows = [(g, rng.getrandbits(40)) for g in (0, 1) for _ in range(300 if g == 0 else 41)]
