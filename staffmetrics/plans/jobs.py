@@ -21,6 +21,10 @@ from staffmetrics.sources.sinks import checkpoint_dir, write_table
 
 # Published tables of each family, in the order they are written.
 FAMILY_TABLES: dict[str, tuple[str, ...]] = {
+    "canonical": (
+        "canonical_staff_months", "staff_months_quarantine", "canonical_absence", "absence_quarantine",
+        "canonical_training", "training_quarantine", "canonical_appraisals",
+    ),
     "value_creation": ("value_creation", "value_trend", "value_headline"),
     "attrition_risk": (
         "attrition_risk", "latest_risk_table", "entity_risk", "job_risk", "segment_risk_rollup", "risk_trend",
@@ -44,6 +48,19 @@ FAMILY_TABLES: dict[str, tuple[str, ...]] = {
     ),
 }
 
+# Folder partitioning of the large published tables: readers filter on these
+# columns, so a scan of one month or year lists and reads only its folders.
+PARTITION_COLUMNS: dict[str, tuple[str, ...]] = {
+    "canonical_staff_months": ("period",),
+    "canonical_absence": ("year",),
+    "canonical_training": ("event_year",),
+    "value_creation": ("year",),
+    "attrition_risk": ("period",),
+    "learning_performance": ("year",),
+    "absence_fact": ("year",),
+    "role_cost": ("country", "year"),
+}
+
 DECISION_TABLES = (
     "attrition_model", "feature_importance", "attrition_predictions", "workforce_segments", "segment_profile",
     "personas", "segment_members", "decision_baseline", "recommendations", "program_summary",
@@ -63,7 +80,8 @@ def _write_all(spark: SparkSession, ws: Workspace, out_dir: str,
     written = []
     for family, tables in groups.items():
         for table in tables:
-            path = write_table(getattr(rp, table)(spark, ws.base_dir, ws), f"{out_dir.rstrip('/')}/{family}/{table}")
+            path = write_table(getattr(rp, table)(spark, ws.base_dir, ws), f"{out_dir.rstrip('/')}/{family}/{table}",
+                               PARTITION_COLUMNS.get(table, ()))
             written.append((family, table, path))
     listing = spark.createDataFrame(written, "family string, table string, path string")
     # Row counts come from the written files' footers, not from recomputation.

@@ -48,6 +48,21 @@ def canonical_appraisals(spark: SparkSession, base_dir: str, ws: Workspace | Non
     return _ws(spark, base_dir, ws).appraisals
 
 
+def staff_months_quarantine(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Staff extract lines without a usable employee id or month, with the reason."""
+    return cn.staff_months_quarantine(_ws(spark, base_dir, ws).raw.staff_months)
+
+
+def absence_quarantine(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Absence lines without a usable employee id or date, with the reason."""
+    return cn.absence_quarantine(_ws(spark, base_dir, ws).raw.absence_lines)
+
+
+def training_quarantine(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Training records without a usable employee id or date, with the reason."""
+    return cn.training_quarantine(_ws(spark, base_dir, ws).raw.training_records)
+
+
 # ------------------------------------------------------------------ value
 
 
