@@ -33,7 +33,8 @@ def contiguous_shards(groups: DataFrame, shards: int) -> DataFrame:
     small, as its rows are put into one array.
     """
     long = lambda x: F.lit(x).cast("long")
-    listed = groups.groupBy().agg(F.array_sort(F.collect_list(F.struct("group", "size"))).alias("all"))
+    # The one row is written after each step, or Spark would repeat a step for every element of the next.
+    listed = stored(groups.groupBy().agg(F.array_sort(F.collect_list(F.struct("group", "size"))).alias("all")))
     # Take out the largest group for as long as it exceeds a fair share of what is left.
     largest = F.slice(F.sort_array(F.transform("all", lambda x: F.struct(x["size"], x["group"])), asc=False), 1, shards - 1)
     total = F.aggregate("all", long(0), lambda a, x: a + x["size"])
@@ -41,12 +42,13 @@ def contiguous_shards(groups: DataFrame, shards: int) -> DataFrame:
         a["more"] & (x["size"] * (shards - a["n"]) > a["rest"]),
         F.struct((a["rest"] - x["size"]).alias("rest"), (a["n"] + 1).alias("n"), F.lit(True).alias("more"))).otherwise(
         F.struct(a["rest"].alias("rest"), a["n"].alias("n"), F.lit(False).alias("more"))))
-    found = listed.where(F.size("all") > 0).withColumn("largest", largest).withColumn("alone", alone).withColumn(
-        "single", F.transform(F.slice("largest", 1, F.col("alone.n").cast("int")), lambda x: x["group"]))
+    found = stored(listed.where(F.size("all") > 0).select("all", largest.alias("largest"), alone.alias("alone")))
+    found = stored(found.withColumn(
+        "single", F.transform(F.slice("largest", 1, F.col("alone.n").cast("int")), lambda x: x["group"])))
     found = found.select(
         "single", F.col("alone.rest").alias("rest"), (shards - F.col("alone.n")).alias("left"),
-        F.filter("all", lambda x: ~F.array_contains("single", x["group"])).alias("others")).withColumn(
-        "sizes", F.transform("others", lambda x: x["size"]))
+        F.filter("all", lambda x: ~F.array_contains("single", x["group"])).alias("others"))
+    found = stored(found.withColumn("sizes", F.transform("others", lambda x: x["size"])))
     used = lambda c: F.aggregate("sizes", F.struct(long(0).alias("fill"), long(1).alias("used")),
                                  lambda a, x: _fill(c, a["fill"], a["used"], x))["used"]
     most = F.coalesce(F.array_max("sizes"), long(0))
@@ -59,7 +61,7 @@ def contiguous_shards(groups: DataFrame, shards: int) -> DataFrame:
             F.struct((middle + 1).alias("low"), r["high"].alias("high")))
 
     searched = F.aggregate(F.sequence(F.lit(1), F.lit(63)), F.struct(low.alias("low"), (low + most).alias("high")), halve)
-    found = found.withColumn("capacity", searched["high"])
+    found = stored(found.withColumn("capacity", searched["high"]))
 
     def cut(a: Column, x: Column) -> Column:
         # A new shard begins when the group doesn't fit, or when there are shards for all groups that are left.
@@ -70,7 +72,7 @@ def contiguous_shards(groups: DataFrame, shards: int) -> DataFrame:
             new, F.concat(a["starts"], F.array(a["at"]))).otherwise(a["starts"]).alias("starts"))
 
     starts = F.aggregate("sizes", F.struct(F.lit(0).alias("at"), long(0).alias("fill"), F.array(F.lit(0)).alias("starts")), cut)
-    found = found.withColumn("starts", starts["starts"])
+    found = stored(found.withColumn("starts", starts["starts"]))
     kept = found.select(F.col("left").alias("left"), "starts", F.posexplode("others")).select(
         F.col("col.group").alias("group"),
         (F.size(F.filter("starts", lambda s: s <= F.col("pos"))) - 1).alias("shard"))

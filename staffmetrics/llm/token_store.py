@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from staffmetrics.llm.storage import new_folder, open_folder, stored
 
 SHARD_IDS = 32 * 2**20
-KEYS_PER_BUCKET = 2**14
+KEYS_PER_BUCKET = 2**11
 CACHED_WORDS = 10**6
 ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("position", "<u8"), ("n_ids", "<u4")])
 
