@@ -64,7 +64,7 @@ def to_number(c: str | Column) -> Column:
 def whole_number_to_int(c: str | Column) -> Column:
     """Integer from text such as ``2023``, `` 2023`` or ``2023.0``; NULL unless whole."""
     num = to_number(c)
-    return F.when(num == F.floor(num), num.cast("int"))
+    return F.when(num == F.floor(num), num.try_cast("int"))
 
 
 def parse_date(c: str | Column, slash_order: str = "day_first") -> Column:
@@ -129,12 +129,15 @@ def normalize_text(c: str | Column) -> Column:
     NULL gives the empty string.  Characters without an ASCII decomposition
     (curly apostrophe, ``œ``, em dash) are deleted, ASCII punctuation separates words.
     """
-    mapped_from, mapped_to, expansions = folding_tables()
     text = F.coalesce(col_(c).cast("string"), F.lit(""))
-    for ch, folded in expansions:
-        text = F.replace(text, F.lit(ch), F.lit(folded))
-    text = F.translate(text, mapped_from, mapped_to)
-    text = F.regexp_replace(text, r"[^\x00-\x7F]", "")
+    single, *longer = folding_tables()
+    folded = F.translate(text, *single)
+    # What is still not ASCII stands for several characters, or for none.
+    spelled = F.array_join(F.transform(F.split(folded, ""), lambda ch: F.when(
+        ch > F.lit("\x7f"), F.concat(*(F.translate(ch, *table) for table in longer))).otherwise(ch)), "")
+    other = r"[^\x00-\x7F]"
+    text = F.when(~text.rlike(other), text).when(~folded.rlike(other), folded).otherwise(
+        F.regexp_replace(spelled, other, ""))
     text = F.regexp_replace(F.lower(text), r"[^a-z0-9]+", " ")
     return F.trim(text)
 

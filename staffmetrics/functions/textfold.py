@@ -1,70 +1,33 @@
 """Accent folding without a Unicode normaliser on the JVM side.
 
-Spark has no NFKD function, so the folding table is derived here, once, from
-Python's ``unicodedata``: a non-ASCII BMP character whose compatibility
-decomposition keeps exactly one ASCII character maps to it.  Those go into a
-single ``translate`` call, which Spark evaluates with a hash lookup per
-character; every other non-ASCII character is then removed by one regular
-expression, so the table stays about a thousand characters long (it is a
-literal in every plan that normalises text).
-
-Characters that fold to several ASCII characters need ``replace`` calls.  Only
-the ranges where such characters plausibly occur in HR labels are covered:
-Latin-1 Supplement and Latin Extended-A/B (U+0080-U+024F), Latin Extended
-Additional (U+1E00-U+1EFF), General Punctuation (U+2000-U+206F), Letterlike
-Symbols (U+2100-U+214F) and the Latin ligatures (U+FB00-U+FB4F).  An expansion
-made only of punctuation is folded to one separator character instead, which
-gives the same normalised text.  Other multi-character expansions (enclosed
-numbers, roman numerals, CJK squared units) are removed like any other
-character without an ASCII decomposition.
+Spark has no NFKD function, so folding tables are derived here, once, from
+Python's ``unicodedata``.  They are arguments of ``translate``, which looks each
+character up by hash.  The first table maps the characters whose compatibility
+decomposition keeps one ASCII character.  Characters that keep several, such as
+ligatures, units and roman numerals, are spelled by the further tables: the
+n-th gives their n-th ASCII character, or nothing if they have fewer.
 """
 
 from __future__ import annotations
 
-import re
+import sys
 import unicodedata
 from functools import lru_cache
 
-EXPANSION_RANGES = (
-    (0x0080, 0x024F),
-    (0x1E00, 0x1EFF),
-    (0x2000, 0x206F),
-    (0x2100, 0x214F),
-    (0xFB00, 0xFB4F),
-)
-
-_ALNUM = re.compile(r"[A-Za-z0-9]")
-
-
-def _ascii_fold(ch: str) -> str:
-    return unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
-
-
-def _in_expansion_ranges(code: int) -> bool:
-    return any(lo <= code <= hi for lo, hi in EXPANSION_RANGES)
-
 
 @lru_cache(maxsize=1)
-def folding_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Return (mapped_from, mapped_to, expansions).
-
-    ``mapped_from[i]`` folds to ``mapped_to[i]``; ``expansions`` lists
-    (character, ASCII text) pairs.  Characters in neither fold to nothing.
-    """
-    mapped_from: list[str] = []
-    mapped_to: list[str] = []
-    expansions: list[tuple[str, str]] = []
-    for code in range(0x80, 0x10000):
-        if 0xD800 <= code <= 0xDFFF:
+def folding_tables() -> tuple[tuple[str, str], ...]:
+    """Pairs of characters and their replacements; characters beyond the replacements are deleted."""
+    single: dict[str, str] = {}
+    longer: dict[str, str] = {}
+    for code in range(0x80, sys.maxunicode + 1):
+        if 0xD800 <= code <= 0xDFFF or not unicodedata.decomposition(chr(code)):
             continue
-        ch = chr(code)
-        folded = _ascii_fold(ch)
-        if len(folded) == 1:
-            mapped_from.append(ch)
-            mapped_to.append(folded)
-        elif len(folded) > 1 and not _ALNUM.search(folded):
-            mapped_from.append(ch)
-            mapped_to.append(" ")
-        elif len(folded) > 1 and _in_expansion_ranges(code):
-            expansions.append((ch, folded))
-    return "".join(mapped_from), "".join(mapped_to), tuple(expansions)
+        folded = unicodedata.normalize("NFKD", chr(code)).encode("ascii", "ignore").decode("ascii")
+        if folded:
+            (single if len(folded) == 1 else longer)[chr(code)] = folded
+    tables = [("".join(single), "".join(single.values()))]
+    by_length = sorted(longer, key=lambda ch: -len(longer[ch]))
+    for n in range(max(map(len, longer.values()))):
+        tables.append(("".join(by_length), "".join(longer[ch][n] for ch in by_length if len(longer[ch]) > n)))
+    return tuple(tables)

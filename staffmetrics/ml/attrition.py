@@ -222,6 +222,7 @@ def fit_attrition_model(dataset: DataFrame, params: ModelParams | None = None,
     path = None
     if save:
         path = model_path or default_model_path(data)
-        if path:
-            model.write().overwrite().save(path)
+        if not path:
+            raise ValueError("nowhere to save the model: pass model_path or set spark.checkpoint.dir")
+        model.write().overwrite().save(path)
     return AttritionModel(model=model, dataset=data, split=split, features=tuple(p.features), path=path)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffmetrics.sources.sinks import materialize
+
 
 def dedupe_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first by ``order``.
@@ -44,3 +46,17 @@ def latest_rows_with_data(df: DataFrame, time_col: str, value_col: str) -> DataF
         F.coalesce(F.max(F.when(F.col(value_col).isNotNull(), F.col(time_col))), F.max(time_col)).alias("_latest")
     )
     return df.join(F.broadcast(latest), F.col(time_col) == F.col("_latest"), "left_semi")
+
+
+def ranked(df: DataFrame, *order: Column) -> DataFrame:
+    """Add ``rank``, 1 to the number of rows in ``order``, without sorting the table in one task.
+
+    Rows are dealt out by range and written; each range is then numbered from
+    where the one before ends.
+    """
+    dealt = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return dealt.withColumn("_own", own).join(F.broadcast(sizes.select("_range", before.alias("_before"))), "_range").withColumn(
+        "rank", F.col("_before") + F.col("_own")).drop("_range", "_own", "_before")

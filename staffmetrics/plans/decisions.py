@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffmetrics.operators.ordered import ranked
 from staffmetrics.operators.ordered import latest_rows
 from staffmetrics.params import DEFAULT_LEVERS, ActionParams, Lever
 
@@ -125,10 +126,9 @@ def scenario_projection(baselines: DataFrame, levers: DataFrame) -> DataFrame:
     """
     drag = F.col("absence_drag")
     cut = F.col("absence_cut")
-    factor_a = F.when(
-        cut.isNotNull(),
-        (F.lit(1.0) - F.greatest(F.lit(0.0), drag - cut)) / F.greatest(F.lit(1.0) - drag, F.lit(1e-9)),
-    ).otherwise(F.lit(1.0))
+    # greatest() skips NULL, so an unknown drag has to be passed on as NULL by hand.
+    cut_drag = (F.lit(1.0) - F.greatest(F.lit(0.0), drag - cut)) / F.greatest(F.lit(1.0) - drag, F.lit(1e-9))
+    factor_a = F.when(cut.isNull(), F.lit(1.0)).when(drag.isNotNull(), cut_drag)
     factor_b = F.when(
         F.col("retained_share").isNotNull() & F.col("uplift").isNotNull(),
         F.lit(1.0) + F.col("high_risk_share") * F.col("retained_share") * F.col("uplift"),
@@ -144,3 +144,38 @@ def scenario_projection(baselines: DataFrame, levers: DataFrame) -> DataFrame:
         ((F.col("_after") - base) * F.col("avg_fte")).alias("delta_total_eur"),
         "assumption",
     )
+
+
+def entity_baselines(entity_drag: DataFrame, risk: DataFrame, params: ActionParams | None = None) -> DataFrame:
+    """Projection baselines per year and entity.
+
+    high_risk_share is taken in the last scored month of the year and is NULL for
+    an entity without employees in it.
+    """
+    p = params or ActionParams()
+    last = risk.groupBy(F.year("period").alias("year")).agg(F.max("period").alias("period"))
+    high = F.avg(F.when(F.col("risk_band") == "High", F.lit(1.0)).otherwise(F.lit(0.0)))
+    shares = risk.join(F.broadcast(last), "period").groupBy(
+        F.col("year").alias("_year"), F.col("entity").alias("_entity")).agg(high.alias("high_risk_share"))
+    same = (F.col("year") == F.col("_year")) & F.col("entity").eqNullSafe(F.col("_entity"))
+    return entity_drag.join(shares, same, "left").select(
+        "year", "entity", F.col("avg_active_employees").alias("avg_fte"), F.col("absence_drag_proxy").alias("absence_drag"),
+        "high_risk_share", (F.col("hcva_per_fte") * F.lit(p.money_scale)).alias("hcva_per_fte"))
+
+
+def entity_scenario_projection(baselines: DataFrame, levers: DataFrame) -> DataFrame:
+    """Every lever applied to every entity and year, with the figures it started from."""
+    shown = ("avg_fte", "absence_drag", "high_risk_share")
+    carried = baselines.withColumns({f"_{c}": F.col(c) for c in shown})
+    return scenario_projection(carried, levers).select(
+        "year", "entity", "scenario", *(F.col(f"_{c}").alias(c) for c in shown), "hcva_per_fte_baseline",
+        "hcva_per_fte_after", "delta_eur_per_fte", "delta_total_eur", "assumption")
+
+
+def leaver_ranking(predictions: DataFrame, risk: DataFrame) -> DataFrame:
+    """All scored employee-months, most probable leavers first, with their attributes."""
+    about = risk.select("employee_id", "period", "country", "entity", "job", "risk_band", "left_next_6m")
+    order = (F.col("attrition_probability").desc(), F.col("employee_id").asc(), F.col("period").asc())
+    return ranked(predictions.join(about, ["employee_id", "period"]), *order).select(
+        "rank", "employee_id", "period", "country", "entity", "job", "risk_band", "left_next_6m",
+        "attrition_probability").orderBy("rank")

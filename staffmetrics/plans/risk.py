@@ -278,6 +278,11 @@ def risk_trend(risk: DataFrame) -> DataFrame:
     return risk.groupBy("period").agg(*_risk_measures(), F.avg("left_next_6m").alias("observed_leave_rate"))
 
 
+def recent_risk_trend(trend: DataFrame, months: int = 12) -> DataFrame:
+    """The latest months of the trend, oldest first."""
+    return trend.orderBy(F.col("period").desc()).limit(months).orderBy("period")
+
+
 def _top_key(groups: DataFrame, key: str, out: str) -> DataFrame:
     return groups.orderBy(
         F.col("avg_risk_score").desc_nulls_last(), F.col("employees").desc(), F.col(key).asc()

@@ -7,7 +7,7 @@ scope as a key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffmetrics.functions.columns import nonzero_divide, pct_change, to_number, trim_unicode
@@ -55,15 +55,17 @@ def average_fte(fte_grid: DataFrame, params: ValueParams | None = None) -> DataF
     )
 
 
-def _require_fte(fte: DataFrame, scopes: tuple[str, ...]) -> DataFrame:
-    """One-row check that fails the job when a scope has no FTE value."""
-    present = fte.agg(F.collect_set("scope").alias("_present"))
-    missing = F.array_except(F.array(*[F.lit(s) for s in scopes]), F.col("_present"))
-    return present.select(
-        F.when(F.size(missing) > 0,
-               F.raise_error(F.concat(F.lit("no average FTE value for scope(s): "), F.array_join(missing, ", "))))
-        .alias("_fte_check")
-    )
+def _require_fte(fte: DataFrame, scopes: tuple[str, ...]) -> None:
+    """Fail when a scope has no FTE value; the table has a few rows."""
+    missing = set(scopes) - {r["scope"] for r in fte.select("scope").distinct().collect()}
+    if missing:
+        raise ValueError(f"no average FTE value for scope(s): {', '.join(sorted(missing))}")
+
+
+def _one_value(value: str) -> Column:
+    """The value that all rows of a group agree on; fails where they differ."""
+    return F.when(F.min(value) == F.max(value), F.max(value)).when(
+        F.max(value).isNotNull(), F.raise_error(F.lit("a ledger cell has two different values")).cast("double"))
 
 
 def value_creation(ledger: DataFrame, fte_grid: DataFrame, params: ValueParams | None = None) -> DataFrame:
@@ -73,14 +75,13 @@ def value_creation(ledger: DataFrame, fte_grid: DataFrame, params: ValueParams |
     """
     p = params or ValueParams()
     lines = pnl_long(ledger, p)
-    wide = lines.groupBy("scope", "year").pivot(
+    cells = lines.groupBy("scope", "year", "line").agg(_one_value("value").alias("value"))
+    wide = cells.groupBy("scope", "year").pivot(
         "line", ["revenue", "other_operating_costs", "personnel_costs"]
     ).agg(F.first("value"))
     fte = average_fte(fte_grid, p)
-    check = _require_fte(fte, p.scopes)
-    joined = wide.join(fte, ["scope", "year"], "inner").crossJoin(F.broadcast(check)).filter(
-        F.col("_fte_check").isNull()
-    )
+    _require_fte(fte, p.scopes)
+    joined = wide.join(fte, ["scope", "year"], "inner")
     hcva = F.col("revenue") - F.col("other_operating_costs")
     return joined.select(
         "scope", "year", "revenue", "other_operating_costs", "personnel_costs", "avg_fte",

@@ -432,3 +432,18 @@ def program_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = N
 def scenario_projection(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     ws = _ws(spark, base_dir, ws)
     return de.scenario_projection(ws.decision_baseline, de.lever_table(spark))
+
+
+def entity_scenario_projection(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
+    baselines = de.entity_baselines(ws.entity_year_drag, ws.attrition_risk, ws.action_params)
+    return de.entity_scenario_projection(baselines, de.lever_table(spark))
+
+
+def leaver_ranking(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
+    return de.leaver_ranking(ws.attrition_predictions, ws.attrition_risk)
+
+
+def recent_risk_trend(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return rk.recent_risk_trend(_ws(spark, base_dir, ws).risk_trend)

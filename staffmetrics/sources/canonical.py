@@ -62,12 +62,8 @@ def canonical_staff_months(raw: DataFrame) -> DataFrame:
 
 
 def staff_months_quarantine(raw: DataFrame) -> DataFrame:
-    typed = _staff_typed(raw).select("row_id", "employee_id", "period")
-    bad = _quarantine(
-        typed,
-        [(F.col("employee_id").isNull(), "missing employee_id"), (F.col("period").isNull(), "missing period")],
-    ).select("row_id", "quarantine_reason")
-    return raw.join(bad, "row_id")
+    return _quarantine(raw, [(normalize_id("employee_id").isNull(), "missing employee_id"),
+                             (F.col("period").isNull(), "missing period")])
 
 
 # --------------------------------------------------------------- absence_lines
@@ -94,23 +90,23 @@ def canonical_absence(raw: DataFrame) -> DataFrame:
 
 
 def absence_quarantine(raw: DataFrame) -> DataFrame:
-    typed = _absence_typed(raw).select("row_id", "employee_id", "absence_date")
-    bad = _quarantine(
-        typed,
-        [(F.col("employee_id").isNull(), "missing employee_id"),
-         (F.col("absence_date").isNull(), "unparseable absence_date")],
-    ).select("row_id", "quarantine_reason")
-    return raw.join(bad, "row_id")
+    return _quarantine(raw, [(normalize_id("employee_code").isNull(), "missing employee_id"),
+                             (parse_date("absence_date", "day_first").isNull(), "unparseable absence_date")])
 
 
 # ------------------------------------------------------------ training_records
 
-def _training_typed(raw: DataFrame) -> DataFrame:
-    event = F.coalesce(
+def _training_date() -> Column:
+    """Session end, else start, else 1 January of the year; a year no calendar has counts as missing."""
+    return F.coalesce(
         parse_date("session_end_date"),
         parse_date("session_start_date"),
-        F.make_date(F.col("year"), F.lit(1), F.lit(1)),
+        F.when(F.col("year").between(1, 9999), F.make_date(F.col("year"), F.lit(1), F.lit(1))),
     )
+
+
+def _training_typed(raw: DataFrame) -> DataFrame:
+    event = _training_date()
     return raw.select(
         "row_id",
         normalize_id("employee_code").alias("employee_id"),
@@ -129,12 +125,8 @@ def canonical_training(raw: DataFrame) -> DataFrame:
 
 
 def training_quarantine(raw: DataFrame) -> DataFrame:
-    typed = _training_typed(raw).select("row_id", "employee_id", "event_date")
-    bad = _quarantine(
-        typed,
-        [(F.col("employee_id").isNull(), "missing employee_id"), (F.col("event_date").isNull(), "no usable date")],
-    ).select("row_id", "quarantine_reason")
-    return raw.join(bad, "row_id")
+    return _quarantine(raw, [(normalize_id("employee_code").isNull(), "missing employee_id"),
+                             (_training_date().isNull(), "no usable date")])
 
 
 # ------------------------------------------------------------------ appraisals
@@ -147,7 +139,7 @@ def canonical_appraisals(raw: DataFrame, params: ReviewCountryParams | None = No
         "row_id",
         normalize_id("employee_ref").alias("employee_id"),
         whole_number_to_int("review_year").alias("year"),
-        F.col("performance_score").cast("double").alias("performance_score"),
+        F.nanvl(F.col("performance_score").cast("double"), F.lit(None).cast("double")).alias("performance_score"),
         "job_title",
         resolve_country(
             "country_code",

@@ -13,6 +13,8 @@ failure replaces, never appends.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -20,8 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, or None when it has none."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's reliable checkpoint folder, or None on a cluster that has none.
+
+    A session on a single machine without one gets a new temporary folder.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="staffmetrics-"))
+        folder = context.getCheckpointDir()
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -111,8 +111,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``<base_dir>/<name>.parquet`` conformed to its schema."""
-    return conform(spark.read.parquet(table_path(base_dir, name)), name)
+    """Read one raw table from ``<base_dir>/<name>.parquet`` conformed to its schema.
+
+    Files of one table may differ in their optional columns, so the columns of
+    all files count, not those of the first one that Spark happens to look at.
+    """
+    return conform(spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)), name)
 
 
 @dataclass
