@@ -153,10 +153,10 @@ def entity_baselines(entity_drag: DataFrame, risk: DataFrame, params: ActionPara
     an entity without employees in it.
     """
     p = params or ActionParams()
-    last = risk.groupBy(F.year("period").alias("year")).agg(F.max("period").alias("period"))
+    last = risk.groupBy(F.year("period")).agg(F.max("period").alias("period")).select("period")
     high = F.avg(F.when(F.col("risk_band") == "High", F.lit(1.0)).otherwise(F.lit(0.0)))
     shares = risk.join(F.broadcast(last), "period").groupBy(
-        F.col("year").alias("_year"), F.col("entity").alias("_entity")).agg(high.alias("high_risk_share"))
+        F.year("period").alias("_year"), F.col("entity").alias("_entity")).agg(high.alias("high_risk_share"))
     same = (F.col("year") == F.col("_year")) & F.col("entity").eqNullSafe(F.col("_entity"))
     return entity_drag.join(shares, same, "left").select(
         "year", "entity", F.col("avg_active_employees").alias("avg_fte"), F.col("absence_drag_proxy").alias("absence_drag"),
