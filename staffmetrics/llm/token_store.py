@@ -11,6 +11,7 @@ and one ranged read.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ from staffmetrics.llm.storage import new_folder, open_folder, stored
 
 SHARD_IDS = 32 * 2**20
 KEYS_PER_BUCKET = 2**11
-CACHED_WORDS = 10**6
+CACHED_WORDS = 8 * 10**5
+#: A comma or stop between a letter and white space has ids of its own, so it is split off and the word known without it.
+CLOSING_MARK = re.compile(rb"[.,](?<=[a-z].)(?=\s|$)")
 ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("position", "<u8"), ("n_ids", "<u4")])
 
 
@@ -80,24 +83,17 @@ class WordEncoder:
             found = self.tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False)
             self.words.update((w, self._packed(e.ids)) for (w, _), e in zip(part, found))
 
-    def _know(self, words: set[bytes]) -> None:
-        new = words.difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = words
-        # A letter word with one closing comma or stop has the ids of the word, then those of the mark.
-        letters = {w: w.lower() for w in new if w.isalpha()}
-        marked = {w: w[:-1].lower() for w in new if w[-1:] in (b".", b",") and w[:-1].isalpha()}
-        self._learn({b".", b",", *letters.values(), *marked.values()}.difference(self.words))
-        self.words.update((w, self.words[x]) for w, x in letters.items())
-        self.words.update((w, self.words[x] + self.words[w[-1:]]) for w, x in marked.items())
-        self._learn(new.difference(self.words))
-
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The packed ids of each text."""
         for i in range(0, len(texts), 256):
-            split = [t.split() for t in texts[i:i + 256]]
-            self._know(set().union(*split))
+            # Lower-casing would turn other strings into special tokens, all of which have a "<".
+            split = [(t if b"<" in t else CLOSING_MARK.sub(rb" \g<0>", t.lower())).split() for t in texts[i:i + 256]]
+            words = set().union(*split)
+            new = words.difference(self.words)
+            if len(self.words) + len(new) > CACHED_WORDS:
+                self.words.clear()
+                new = words
+            self._learn(new)
             for words in split:
                 yield b"".join(map(self.words.__getitem__, words))
 
