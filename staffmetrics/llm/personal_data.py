@@ -25,11 +25,11 @@ from staffmetrics.llm.storage import stored
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive repeats and the look-behind only spare attempts that can't match: a failed run of characters is not tried
-# again from its second character on.
+# again from its second character on.  The card pattern leaves out numbers of fewer than 13 digits, which are never valid.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: What a text must contain before a pattern is tried at all.
