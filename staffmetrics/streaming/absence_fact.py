@@ -4,23 +4,25 @@ New absence lines arrive as Parquet files in a folder.  A Structured Streaming
 query reads them with the declared raw schema and types them with the same column
 expressions as the batch job; the stream itself keeps no state.  Each
 micro-batch (``foreachBatch``) joins the static panel dimension, sums the days
-per fact key and upserts the changed keys: for each month the batch touches, the stored
-rows of that month plus the batch's sums are re-aggregated and the month's
-partition is replaced (dynamic partition overwrite), so late lines for old
-months update those months and untouched months are never rewritten.
-
-Exactly once: every fact partition records the id of the last micro-batch
-applied to it.  When a restart replays a batch whose write was cut short, the
-months that batch already replaced are skipped, the others applied; the
-streaming checkpoint takes care of which files each batch holds.  Because the
-fact is a sum of cleaned line days, applying the lines in any batches gives the
-table the batch job computes over the whole input.
+per fact key and adds these sums to the stored rows of the months it touches.
+
+A stop at any point loses and repeats nothing.  A batch never changes stored
+files: it writes its months into a new folder and then appends one file to the
+table's log, which names the folder that now holds each of these months.  Only
+with that file does the batch count.  A replayed batch that is in the log is
+skipped, and one that isn't starts again from the same stored months.  Folders
+that the log no longer points to stay, so that running readers can finish; they
+may be deleted when none is running.
+
+Because the fact is a sum of cleaned line days, applying the lines in any
+batches gives the table the batch job computes over the whole input.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,23 +30,37 @@ from pyspark.sql.streaming import StreamingQuery
 from staffmetrics.params import AbsenceParams
 from staffmetrics.plans import absence as ab
 from staffmetrics.sources import canonical as cn
+from staffmetrics.sources.sinks import materialize
 from staffmetrics.sources.tables import RAW_SCHEMAS, conform
 
+FACT_SCHEMA = ("employee_id string, period date, year int, country string, entity string, job string, "
+               "reason_group string, reason_detail string, total_absence_days double")
 FACT_COLUMNS = (*ab.FACT_KEYS, "total_absence_days")
-BATCH_COL = "applied_batch"
+LOG_SCHEMA = "batch long, month string, folder string"
 
 
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The maintained fact table with its published columns (empty before the first batch)."""
+def _month_folders(spark: SparkSession, fact_path: str) -> tuple[int, dict[str, str]]:
+    """The last applied batch (-1 before the first) and the folder that holds each month."""
     try:
-        stored = spark.read.parquet(fact_path)
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{fact_path}/log")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame(
-            [], "employee_id string, period date, year int, country string, entity string, job string, "
-                "reason_group string, reason_detail string, total_absence_days double")
-    return stored.withColumn("period", F.col("period").cast("date")).select(*FACT_COLUMNS)
+        return -1, {}
+    rows = log.groupBy("month").agg(F.max("batch").alias("batch"), F.max_by("folder", "batch").alias("folder")).collect()
+    return max((r["batch"] for r in rows), default=-1), {r["month"]: r["folder"] for r in rows}
+
+
+def _read_months(spark: SparkSession, fact_path: str, folders: dict[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    paths = [f"{fact_path}/{folder}/month={month}" for month, folder in sorted(folders.items())]
+    return spark.read.schema(FACT_SCHEMA).parquet(*paths).select(*FACT_COLUMNS)
+
+
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The maintained fact table with its published columns (empty before the first batch)."""
+    return _read_months(spark, fact_path, _month_folders(spark, fact_path)[1])
 
 
 def batch_sums(canonical: DataFrame, dimension: DataFrame, params: AbsenceParams | None = None) -> DataFrame:
@@ -53,68 +69,52 @@ def batch_sums(canonical: DataFrame, dimension: DataFrame, params: AbsenceParams
     return ab.absence_fact(ab.absence_standardized(canonical, p), dimension, p)
 
 
-def _applied_months(spark: SparkSession, fact_path: str) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(fact_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return None
-    return stored.groupBy(F.col("period").cast("date").alias("period")).agg(F.max(BATCH_COL).alias("_last_batch"))
+def _publish(spark: SparkSession, fact_path: str, batch_id: int, months: list[str], folder: str) -> None:
+    """Let the batch count: one new file in the log, which appears whole or not at all."""
+    rows = spark.createDataFrame([(batch_id, month, folder) for month in months], LOG_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{fact_path}/log")
 
 
-def upsert_batch(delta: DataFrame, batch_id: int, fact_path: str, staging_root: str) -> None:
-    """Merge one batch's fact sums into the stored fact table, month by month."""
+def upsert_batch(delta: DataFrame, batch_id: int, fact_path: str) -> None:
+    """Add one batch's fact sums to the stored fact table, unless the batch was applied before."""
     spark = delta.sparkSession
-    delta = delta.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-    applied = _applied_months(spark, fact_path)
-    if applied is not None:
-        # Months this batch already replaced (a replay after a cut-short write) are skipped.
-        done = applied.filter(F.col("_last_batch") >= batch_id).select("period")
-        delta = delta.join(F.broadcast(done), "period", "left_anti")
-    months = delta.select("period").distinct()
-    merged = delta
-    if applied is not None:
-        stored = (
-            spark.read.parquet(fact_path).withColumn("period", F.col("period").cast("date"))
-            .join(F.broadcast(months), "period", "left_semi")
-        )
-        merged = stored.select(*FACT_COLUMNS, BATCH_COL).unionByName(delta.select(*FACT_COLUMNS, BATCH_COL))
-    merged = merged.groupBy(*ab.FACT_KEYS).agg(F.sum("total_absence_days").alias("total_absence_days")) \
-        .withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-    # The merged months are written to a staging folder first: the fact folder
-    # cannot be read and overwritten by the same job.
-    staging = f"{staging_root.rstrip('/')}/batch-{batch_id}-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if staged.limit(1).count() == 0:
+    last, folders = _month_folders(spark, fact_path)
+    if batch_id <= last:
         return
-    (
-        staged.repartition("period").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(fact_path)
-    )
+    delta = materialize(delta.select(*FACT_COLUMNS))
+    month = F.date_format("period", "yyyy-MM-dd")
+    months = sorted(r["month"] for r in delta.select(month.alias("month")).distinct().collect())
+    if not months:
+        return
+    stored = _read_months(spark, fact_path, {m: folders[m] for m in months if m in folders})
+    merged = stored.unionByName(delta).groupBy(*ab.FACT_KEYS).agg(F.sum("total_absence_days").alias("total_absence_days"))
+    folder = f"batch-{batch_id}-{uuid.uuid4().hex}"
+    # Rebalancing gives small months one file and splits large ones over several tasks.
+    merged.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(f"{fact_path}/{folder}")
+    _publish(spark, fact_path, batch_id, months, folder)
 
 
 def start_absence_fact_stream(spark: SparkSession, lines_dir: str, dimension: DataFrame, fact_path: str,
-                              checkpoint_path: str, staging_root: str, params: AbsenceParams | None = None,
+                              checkpoint_path: str, params: AbsenceParams | None = None,
                               max_files_per_trigger: int | None = None, available_now: bool = True,
                               processing_time: str | None = None) -> StreamingQuery:
     """Start the stream from a folder of raw absence-line Parquet files into ``fact_path``.
 
     ``dimension`` is the static panel dimension (employee, month, country,
-    entity, job).  With ``available_now`` the query processes every file present
-    and stops; otherwise it polls every ``processing_time``.
+    entity, job); it is computed once, at the start.  ``fact_path`` and
+    ``checkpoint_path`` belong together: batches are numbered by the checkpoint.
+    With ``available_now`` the query processes every file present and stops;
+    otherwise it polls every ``processing_time``.
     """
     p = params or AbsenceParams()
+    panel = materialize(dimension)
     reader = spark.readStream.schema(RAW_SCHEMAS["absence_lines"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     canonical = cn.canonical_absence(conform(reader.parquet(lines_dir), "absence_lines"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch_sums(batch, dimension, p), batch_id, fact_path, staging_root)
+        upsert_batch(batch_sums(batch, panel, p), batch_id, fact_path)
 
     writer = (
         canonical.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(apply)

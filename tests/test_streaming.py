@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from staffmetrics.plans import absence as ab
 from staffmetrics.sources import canonical as cn
 from staffmetrics.sources.tables import RAW_SCHEMAS, conform
+from staffmetrics.streaming import absence_fact as stream
 from staffmetrics.streaming.absence_fact import read_fact, start_absence_fact_stream
 
 KEYS = list(ab.FACT_KEYS)
@@ -48,11 +52,10 @@ def test_stream_in_waves_with_restart_equals_batch(spark):
     for wave in waves:
         wave.repartition(2).write.mode("append").parquet(f"{root}/lines")
         query = start_absence_fact_stream(spark, f"{root}/lines", dimension, f"{root}/fact", f"{root}/checkpoint",
-                                          f"{root}/staging", max_files_per_trigger=1)
+                                          max_files_per_trigger=1)
         query.awaitTermination()
     # A restart with no new file changes nothing.
-    start_absence_fact_stream(spark, f"{root}/lines", dimension, f"{root}/fact", f"{root}/checkpoint",
-                              f"{root}/staging").awaitTermination()
+    start_absence_fact_stream(spark, f"{root}/lines", dimension, f"{root}/fact", f"{root}/checkpoint").awaitTermination()
     got = sorted(tuple(r) for r in read_fact(spark, f"{root}/fact").select(*KEYS, "total_absence_days").collect())
     batch = ab.absence_fact(ab.absence_standardized(cn.canonical_absence(conform(raw, "absence_lines"))), dimension)
     want = sorted(tuple(r) for r in batch.select(*KEYS, "total_absence_days").collect())
@@ -70,10 +73,42 @@ def test_replayed_batch_is_not_counted_twice(spark):
     dimension = ab.panel_dimension(cn.canonical_staff_months(conform(staff(spark), "staff_months")))
     delta = ab.absence_fact(ab.absence_standardized(cn.canonical_absence(conform(lines(spark), "absence_lines"))),
                             dimension)
-    upsert_batch(delta, 0, f"{root}/fact", f"{root}/staging")
-    upsert_batch(delta, 0, f"{root}/fact", f"{root}/staging")
+    upsert_batch(delta, 0, f"{root}/fact")
+    upsert_batch(delta, 0, f"{root}/fact")
     once = sorted(tuple(r) for r in delta.select(*KEYS, "total_absence_days").collect())
     assert sorted(tuple(r) for r in read_fact(spark, f"{root}/fact").collect()) == once
-    upsert_batch(delta, 1, f"{root}/fact", f"{root}/staging")
+    upsert_batch(delta, 1, f"{root}/fact")
     doubled = {tuple(r[:-1]): r[-1] for r in read_fact(spark, f"{root}/fact").collect()}
     assert all(doubled[row[:-1]] == 2 * row[-1] for row in once)
+
+
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_stop_within_a_batch_loses_and_repeats_nothing(spark, monkeypatch, after_publishing):
+    root = tempfile.mkdtemp(prefix="absence-stop-", dir="/tmp")
+    raw = lines(spark)
+    dimension = ab.panel_dimension(cn.canonical_staff_months(conform(staff(spark), "staff_months")))
+
+    def deliver(wave):
+        wave.coalesce(1).write.mode("append").parquet(f"{root}/lines")
+        start_absence_fact_stream(spark, f"{root}/lines", dimension, f"{root}/fact", f"{root}/checkpoint").awaitTermination()
+
+    def total():
+        return {tuple(r)[:-1]: r["total_absence_days"] for r in read_fact(spark, f"{root}/fact").collect()}
+
+    deliver(raw.filter("source_file = 'absences_2023.xlsx'"))
+    before, publish = total(), stream._publish
+
+    def stopped(*args):
+        if after_publishing:
+            publish(*args)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(stream, "_publish", stopped)
+    with pytest.raises(StreamingQueryException):
+        deliver(raw.filter("source_file = 'corrections.xlsx'"))
+    monkeypatch.undo()
+    batch = ab.absence_fact(ab.absence_standardized(cn.canonical_absence(conform(raw, "absence_lines"))), dimension)
+    want = {tuple(r)[:-1]: r["total_absence_days"] for r in batch.select(*KEYS, "total_absence_days").collect()}
+    assert total() == (want if after_publishing else before)
+    deliver(raw.limit(0))
+    assert total() == want
