@@ -10,7 +10,9 @@ AUC and the top-decile capture stay distributed DataFrame work.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -28,6 +30,8 @@ from staffmetrics.sources.sinks import checkpoint_dir, materialize
 
 LABEL = "left_next_6m"
 
+log = logging.getLogger(__name__)
+
 
 def feature_medians(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
     """One row: the interpolated median of each feature (0 when a feature is all NULL).
@@ -92,6 +96,23 @@ def stratified_split(dataset: DataFrame, params: ModelParams | None = None) -> D
     )
 
 
+def employee_split(dataset: DataFrame, params: ModelParams | None = None) -> DataFrame:
+    """Labelled rows with ``split`` 'train' or 'test', the same for all months of an employee.
+
+    Employees who leave and employees who stay are split apart, each by the
+    lowest-hash quarter, so the model is tested on people it has never seen.
+    """
+    p = params or ModelParams()
+    labelled = dataset.filter(F.col("labelled"))
+    check_classes(labelled, p)
+    people = labelled.groupBy("employee_id").agg(F.max(LABEL).alias("leaver")).withColumn(
+        "_h", F.xxhash64(F.lit(p.seed), F.col("employee_id")))
+    cuts = rank_cutoff(people, "_h", "leaver", p.test_fraction)
+    parts = people.join(F.broadcast(cuts.select("leaver", "cutoff")), "leaver", "left").select(
+        "employee_id", F.when(F.col("_h") <= F.col("cutoff"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    return labelled.join(parts, "employee_id")
+
+
 def roc_auc(scored: DataFrame, score_col: str, label_col: str = LABEL) -> DataFrame:
     """One row: probability that a random positive outscores a random negative (ties half).
 
@@ -203,7 +224,8 @@ def fit_partitions(train: DataFrame, params: ModelParams | None = None) -> DataF
 
 
 def fit_attrition_model(dataset: DataFrame, params: ModelParams | None = None,
-                        model_path: str | None = None, save: bool = True) -> AttritionModel:
+                        model_path: str | None = None, save: bool = True,
+                        split_rows: Callable[[DataFrame, ModelParams], DataFrame] = stratified_split) -> AttritionModel:
     """Split, fit the boosted trees on the train rows and save the fitted pipeline.
 
     The dataset is checkpointed first: the split, the fit (many passes) and the
@@ -211,7 +233,7 @@ def fit_attrition_model(dataset: DataFrame, params: ModelParams | None = None,
     """
     p = params or ModelParams()
     data = materialize(dataset)
-    split = materialize(stratified_split(data, p))
+    split = materialize(split_rows(data, p))
     assembler = VectorAssembler(inputCols=list(p.features), outputCol="features")
     gbt = GBTClassifier(
         featuresCol="features", labelCol="_label", maxIter=p.trees, maxDepth=p.depth, stepSize=p.step,
@@ -226,3 +248,21 @@ def fit_attrition_model(dataset: DataFrame, params: ModelParams | None = None,
             raise ValueError("nowhere to save the model: pass model_path or set spark.checkpoint.dir")
         model.write().overwrite().save(path)
     return AttritionModel(model=model, dataset=data, split=split, features=tuple(p.features), path=path)
+
+
+def employee_holdout(dataset: DataFrame, params: ModelParams | None = None) -> DataFrame:
+    """Every labelled row with its side of the employee split and the score of a model fitted on the train side.
+
+    The log reports how well the model ranks the test rows.
+    """
+    p = params or ModelParams()
+    fitted = fit_attrition_model(dataset, p, save=False, split_rows=employee_split)
+    scored = materialize(fitted.predict(fitted.split).select(
+        "employee_id", "period", LABEL, "split", "attrition_probability"))
+    test = scored.filter(F.col("split") == "test")
+    found = top_decile_capture(test, "attrition_probability", LABEL, p.top_fraction).first()
+    top = found.asDict() if found else {"captured_leavers": 0, "total_leavers": 0}
+    auc = roc_auc(test, "attrition_probability").first()["auc"]
+    log.info("unseen employees: area under the ROC curve %s, %s of %s leavers in the top tenth of scores",
+             auc, top["captured_leavers"], top["total_leavers"])
+    return scored

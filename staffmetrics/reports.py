@@ -16,6 +16,7 @@ from staffmetrics.ml import attrition as ml
 from staffmetrics.ml import segments as sg
 from staffmetrics.plans import absence as ab
 from staffmetrics.plans import decisions as de
+from staffmetrics.plans import flows as fl
 from staffmetrics.plans import learning as le
 from staffmetrics.plans import risk as rk
 from staffmetrics.plans import roles as ro
@@ -23,6 +24,7 @@ from staffmetrics.plans import value as va
 from staffmetrics.plans.headlines import kpi_snapshot as _kpi_snapshot
 from staffmetrics.plans.workspace import Workspace
 from staffmetrics.sources import canonical as cn
+from staffmetrics.sources.sinks import materialize
 from staffmetrics.operators.stats import value_shares
 
 def _ws(spark: SparkSession, base_dir: str, ws: Workspace | None) -> Workspace:
@@ -447,3 +449,12 @@ def leaver_ranking(spark: SparkSession, base_dir: str, ws: Workspace | None = No
 
 def recent_risk_trend(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     return rk.recent_risk_trend(_ws(spark, base_dir, ws).risk_trend)
+
+
+def employee_holdout(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
+    return ml.employee_holdout(ws.attrition_dataset, ws.model_params)
+
+
+def workforce_flows(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return fl.workforce_flows(materialize(_ws(spark, base_dir, ws).dimension))
