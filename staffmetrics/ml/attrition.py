@@ -177,7 +177,8 @@ class AttritionModel:
             F.count_if(F.col("split") == "test").cast("long").alias("test_rows"),
             F.count_if(F.col(LABEL) == 1).cast("long").alias("positive_rows"),
         )
-        test = self.test_scores()
+        # Scored once: every measure below reads the scores several times.
+        test = materialize(self.test_scores().select(LABEL, "attrition_probability"))
         auc = roc_auc(test, "attrition_probability").select(F.col("auc").alias("test_auc"))
         capture = top_decile_capture(test, "attrition_probability", LABEL, p.top_fraction).select(
             F.col("capture_rate").alias("top_decile_capture_rate")

@@ -30,16 +30,19 @@ def observed_months(panel: DataFrame, period_col: str = "period") -> DataFrame:
 
 
 def forward_absence_label(panel: DataFrame, horizon: int = 6, id_col: str = "employee_id",
-                          period_col: str = "period", out_col: str = "left_next_6m") -> DataFrame:
+                          period_col: str = "period", out_col: str = "left_next_6m",
+                          calendar: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: 1 if the id is absent from the next ``horizon`` observed months, else 0.
 
     Observed months are the distinct periods of ``panel`` numbered 1..n, so a
     month missing for everyone is skipped.  When n >= horizon the last
     ``horizon`` months are censored (NULL).  ``panel`` must be unique on
     (id, period); all its columns are kept.  The label is a ``lead`` over each
-    employee's own rows, so no id x month grid is built.
+    employee's own rows, so no id x month grid is built.  ``calendar`` are the
+    panel's ``observed_months``, for callers that know them without its shuffle.
     """
-    with_rank = panel.join(F.broadcast(observed_months(panel, period_col)), period_col)
+    known = observed_months(panel, period_col) if calendar is None else calendar
+    with_rank = panel.join(F.broadcast(known), period_col)
     nxt = F.lead("_r").over(Window.partitionBy(id_col).orderBy("_r"))
     left = F.when(nxt.isNull() | ((nxt - F.col("_r")) > horizon), F.lit(1)).otherwise(F.lit(0))
     censored = (F.col("_n") >= horizon) & (F.col("_r") > F.col("_n") - horizon)
@@ -48,7 +51,7 @@ def forward_absence_label(panel: DataFrame, horizon: int = 6, id_col: str = "emp
 
 def trailing_sums(panel: DataFrame, events: DataFrame, value_cols: Sequence[str], months: int = 12,
                   id_col: str = "employee_id", period_col: str = "period",
-                  suffix: str = "_12m") -> DataFrame:
+                  suffix: str = "_12m", calendar: DataFrame | None = None) -> DataFrame:
     """Add to each panel row the sums of event values over this and the previous
     ``months - 1`` calendar months (``<value><suffix>``; 0 when there is none).
 
@@ -57,9 +60,9 @@ def trailing_sums(panel: DataFrame, events: DataFrame, value_cols: Sequence[str]
     value columns), several rows per month allowed.  Panel rows and events are
     unioned and summed with a calendar range frame per employee, so events are
     never joined to panel months (which would lose off-panel months).  All
-    panel columns are kept.
+    panel columns are kept.  ``calendar`` as in ``forward_absence_label``.
     """
-    bounds = panel.agg(F.min(period_col).alias("_lo"), F.max(period_col).alias("_hi"))
+    bounds = (panel if calendar is None else calendar).agg(F.min(period_col).alias("_lo"), F.max(period_col).alias("_hi"))
     base = panel.withColumn("_panel", F.lit(True))
     for v in value_cols:
         base = base.withColumn(f"_ev_{v}", F.lit(0.0))

@@ -1,14 +1,15 @@
 """Whole jobs: every KPI family's result tables, and the predictive job.
 
-``run_all_kpis`` builds one ``Workspace`` so the five families plan over the
-same canonical inputs and checkpoints, and writes each published table as
-Parquet under ``<out_dir>/<family>/<table>``.  ``decision_prototype`` fits the
+``run_all_kpis`` writes each published table as Parquet under
+``<out_dir>/<family>/<table>``, and builds later tables on the written ones, so
+every input is cleaned once and every shared table computed once.  ``decision_prototype`` fits the
 attrition model, segments the latest month, recommends actions and projects
 the scenarios, writing each output the same way when given a folder.
 """
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,28 @@ PARTITION_COLUMNS: dict[str, tuple[str, ...]] = {
     "role_cost": ("country", "year"),
 }
 
+# Published tables that others are made of, with their names in the workspace.
+SHARED_TABLES: dict[str, str] = {
+    "canonical_staff_months": "staff",
+    "canonical_absence": "absence",
+    "canonical_training": "training",
+    "canonical_appraisals": "appraisals",
+    "value_creation": "value",
+    "attrition_risk": "attrition_risk",
+    "risk_trend": "risk_trend",
+    "learning_performance": "learning",
+    "learning_yearly_summary": "learning_yearly_summary",
+    "absence_fact": "absence_fact",
+    "monthly_drag": "monthly_drag",
+    "absence_cost": "absence_cost",
+    "entity_year_drag": "entity_year_drag",
+    "reason_group_year_drag": "reason_group_year_drag",
+    "reason_detail_year_drag": "reason_detail_year_drag",
+    "compensation_long": "compensation_long",
+    "role_cost": "role_cost",
+    "country_year_summary": "country_year_summary",
+}
+
 DECISION_TABLES = (
     "attrition_model", "feature_importance", "attrition_predictions", "workforce_segments", "segment_profile",
     "personas", "segment_members", "decision_baseline", "recommendations", "program_summary",
@@ -80,21 +103,20 @@ def _write_all(spark: SparkSession, ws: Workspace, out_dir: str,
     written = []
     for family, tables in groups.items():
         for table in tables:
-            path = write_table(getattr(rp, table)(spark, ws.base_dir, ws), f"{out_dir.rstrip('/')}/{family}/{table}",
-                               PARTITION_COLUMNS.get(table, ()))
-            written.append((family, table, path))
-    listing = spark.createDataFrame(written, "family string, table string, path string")
-    # Row counts come from the written files' footers, not from recomputation.
-    counts = [(t, spark.read.parquet(p).count()) for _, t, p in written]
-    return listing.join(spark.createDataFrame(counts, "table string, rows long"), "table").select(
-        "family", "table", "rows", "path"
-    )
+            path = f"{out_dir.rstrip('/')}/{family}/{table}"
+            stored = write_table(getattr(rp, table)(spark, ws.base_dir, ws), path, PARTITION_COLUMNS.get(table, ()))
+            if table in SHARED_TABLES:
+                ws.use_written(SHARED_TABLES[table], stored)
+            # Row counts come from the written files' footers, not from recomputation.
+            written.append((family, table, stored.count(), path))
+    return spark.createDataFrame(written, "family string, table string, rows long, path string")
 
 
 def run_all_kpis(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  ws: Workspace | None = None) -> DataFrame:
     """Write every family's result tables; returns (family, table, rows, path)."""
-    ws = ws or Workspace(spark, base_dir)
+    # A copy: the caller's workspace must not come to read files that a later run replaces.
+    ws = copy.copy(ws) if ws else Workspace(spark, base_dir)
     return _write_all(spark, ws, out_dir or default_output_dir(spark, "kpi-run"), FAMILY_TABLES)
 
 

@@ -61,10 +61,10 @@ def employee_month(staff: DataFrame) -> DataFrame:
     )
 
 
-def leave_label(emp_month: DataFrame, params: RiskParams | None = None) -> DataFrame:
+def leave_label(emp_month: DataFrame, params: RiskParams | None = None, calendar: DataFrame | None = None) -> DataFrame:
     """(employee_id, period, left_next_6m) for every employee-month."""
     p = params or RiskParams()
-    labelled = forward_absence_label(emp_month.select("employee_id", "period"), horizon=p.horizon_months)
+    labelled = forward_absence_label(emp_month.select("employee_id", "period"), horizon=p.horizon_months, calendar=calendar)
     return labelled.select("employee_id", "period", "left_next_6m")
 
 
@@ -94,20 +94,21 @@ def performance_yearly(appraisals: DataFrame) -> DataFrame:
 
 
 def risk_features(emp_month: DataFrame, absence_m: DataFrame, training_m: DataFrame, perf_y: DataFrame,
-                  params: RiskParams | None = None) -> DataFrame:
+                  params: RiskParams | None = None, calendar: DataFrame | None = None) -> DataFrame:
     """Employee-month rows with the forward label, 12-month absence and training
     sums, the period's year and a filled review score.
 
     The score is that year's, else the employee's mean over years, else the
     median of all employee-year scores.  Missing tenure and time in post are 0.
-    All employee_month columns are kept.
+    All employee_month columns are kept.  ``calendar`` are the panel's observed
+    months, if they are known already.
     """
     p = params or RiskParams()
-    labelled = forward_absence_label(emp_month, horizon=p.horizon_months)
+    labelled = forward_absence_label(emp_month, horizon=p.horizon_months, calendar=calendar)
     events = absence_m.select("employee_id", "period", "absence_days", F.lit(None).cast("double").alias("training_hours")) \
         .unionByName(training_m.select("employee_id", "period", F.lit(None).cast("double").alias("absence_days"),
                                        "training_hours"))
-    summed = trailing_sums(labelled, events, ["absence_days", "training_hours"], months=p.trailing_months)
+    summed = trailing_sums(labelled, events, ["absence_days", "training_hours"], months=p.trailing_months, calendar=calendar)
     # One compact row per employee: yearly scores as a map and their mean (a few entries each).
     per_employee = perf_y.groupBy("employee_id").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "performance_score"))).alias("_scores"),
@@ -130,29 +131,16 @@ def risk_features(emp_month: DataFrame, absence_m: DataFrame, training_m: DataFr
     return out
 
 
-def build_risk_features(staff: DataFrame, absence: DataFrame, training: DataFrame, appraisals: DataFrame,
-                        params: RiskParams | None = None) -> DataFrame:
-    """Feature table from the canonical inputs."""
-    return risk_features(
-        employee_month(staff), absence_monthly(absence), training_monthly(training),
-        performance_yearly(appraisals), params,
-    )
-
-
 # ------------------------------------------------------------------ scoring
 
 def feature_statistics(features: DataFrame, params: RiskParams | None = None) -> DataFrame:
     """One row: p90 of 12-month absence, p75 of 12-month training, global leave rate."""
     p = params or RiskParams()
-    quants = discrete_quantiles(
-        features.select(
-            F.col("absence_days_12m"), F.col("training_hours_12m"), F.col("left_next_6m")
-        ),
-        "absence_days_12m", [p.absence_quantile], ["p90_absence_days_12m"],
+    return features.agg(
+        F.percentile("absence_days_12m", p.absence_quantile).alias("p90_absence_days_12m"),
+        F.percentile("training_hours_12m", p.training_quantile).alias("p75_training_hours_12m"),
+        F.coalesce(F.avg("left_next_6m"), F.lit(0.0)).alias("global_leave_rate"),
     )
-    train_q = discrete_quantiles(features, "training_hours_12m", [p.training_quantile], ["p75_training_hours_12m"])
-    rate = features.agg(F.coalesce(F.avg("left_next_6m"), F.lit(0.0)).alias("global_leave_rate"))
-    return quants.crossJoin(train_q).crossJoin(rate)
 
 
 def segment_rates(features: DataFrame, params: RiskParams | None = None) -> DataFrame:
@@ -224,16 +212,19 @@ def attrition_risk(features: DataFrame, params: RiskParams | None = None) -> Dat
     """Score and band every employee-month of a feature table."""
     p = params or RiskParams()
     feats = materialize(features)
-    scored = materialize(score_features(feats, feature_statistics(feats, p), segment_rates(feats, p), p))
+    # A written table has a known size, so Spark broadcasts the segments where they fit and never has to shuffle
+    # every employee-month on keys that a head office dominates.
+    segments = materialize(segment_rates(feats, p))
+    scored = materialize(score_features(feats, feature_statistics(feats, p), segments, p))
     # The cuts are one row: written once, so readers of the banded table do not re-rank the scores.
     cuts = materialize(score_band_cuts(scored, p))
     return band_scores(scored, cuts, p).select(*RISK_COLUMNS)
 
 
-def risk_quantile_stats(features: DataFrame, risk: DataFrame, params: RiskParams | None = None) -> DataFrame:
-    """The statistics the score depends on, as one row."""
+def risk_quantile_stats(risk: DataFrame, params: RiskParams | None = None) -> DataFrame:
+    """The statistics the score depends on, as one row; the scored table still has the features."""
     p = params or RiskParams()
-    return feature_statistics(features, p).crossJoin(score_band_cuts(risk, p))
+    return feature_statistics(risk, p).crossJoin(score_band_cuts(risk, p))
 
 
 def risk_quantiles_approx(risk: DataFrame, probs: Sequence[float] = (0.33, 0.67, 0.9),
@@ -253,15 +244,16 @@ def latest_risk_table(risk: DataFrame) -> DataFrame:
 
 
 def _risk_measures() -> list[Column]:
+    """Measures over rows of one month, in which every employee has one row."""
     return [
-        F.count_distinct("employee_id").alias("employees"),
+        F.count("employee_id").alias("employees"),
         F.avg("risk_score").alias("avg_risk_score"),
         share_of(F.col("risk_band") == "High").alias("high_risk_share"),
     ]
 
 
 def group_risk(latest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct employees, mean score and High share per group with no NULL key part."""
+    """Employees, mean score and High share of one month per group with no NULL key part."""
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffmetrics.ml import attrition as ml
 from staffmetrics.ml import segments as sg
+from staffmetrics.operators.ordered import latest_rows
+from staffmetrics.operators.panel import observed_months
 from staffmetrics.params import (
     AbsenceParams,
     ActionParams,
@@ -59,6 +61,19 @@ class Workspace:
         self.model_params = model_params or ModelParams()
         self.segment_params = segment_params or SegmentParams()
         self.action_params = action_params or ActionParams()
+        self._written: set[str] = set()
+
+    def use_written(self, name: str, table: DataFrame) -> None:
+        """From now on, build on a written copy of the table ``name``."""
+        self.__dict__[name] = table
+        self._written = self._written | {name}
+
+    def sharing(self, *names: str) -> Workspace:
+        """Write the named tables once, for results that read them several times."""
+        for name in names:
+            if name not in self._written:
+                self.use_written(name, materialize(getattr(self, name)))
+        return self
 
     # canonical inputs
     @cached_property
@@ -129,21 +144,29 @@ class Workspace:
 
     @cached_property
     def latest_entity_drag(self) -> DataFrame:
-        return ab.at_latest_cost_year(self.entity_year_drag, self.absence_cost, "entity")
+        ws = self.sharing("absence_fact")
+        return ab.at_latest_cost_year(ws.entity_year_drag, ws.absence_cost, "entity")
 
     @cached_property
     def latest_reason_group_drag(self) -> DataFrame:
-        return ab.at_latest_cost_year(self.reason_group_year_drag, self.absence_cost, "reason_group")
+        ws = self.sharing("absence_fact")
+        return ab.at_latest_cost_year(ws.reason_group_year_drag, ws.absence_cost, "reason_group")
 
     @cached_property
     def latest_reason_detail_drag(self) -> DataFrame:
-        return ab.at_latest_cost_year(self.reason_detail_year_drag, self.absence_cost, "reason_detail")
+        ws = self.sharing("absence_fact")
+        return ab.at_latest_cost_year(ws.reason_detail_year_drag, ws.absence_cost, "reason_detail")
 
     # risk
     @cached_property
     def employee_month(self) -> DataFrame:
         return rk.employee_month(self.staff)
 
+    @cached_property
+    def calendar(self) -> DataFrame:
+        # The lines have the same months as the panel that is made of them, and need no shuffle of employees.
+        return observed_months(self.staff)
+
     @cached_property
     def absence_monthly(self) -> DataFrame:
         return rk.absence_monthly(self.absence)
@@ -160,7 +183,7 @@ class Workspace:
     def risk_features(self) -> DataFrame:
         return rk.risk_features(
             self.employee_month, self.absence_monthly, self.training_monthly, self.performance_yearly,
-            self.risk_params,
+            self.risk_params, self.calendar,
         )
 
     @cached_property
@@ -171,7 +194,7 @@ class Workspace:
 
     @cached_property
     def latest_risk(self) -> DataFrame:
-        return rk.latest_risk_table(self.attrition_risk)
+        return latest_rows(self.attrition_risk, "period")
 
     @cached_property
     def risk_trend(self) -> DataFrame:
@@ -211,7 +234,7 @@ class Workspace:
 
     @cached_property
     def latest_learning(self) -> DataFrame:
-        return le.latest_learning(self.learning)
+        return latest_rows(self.sharing("learning").learning, "year")
 
     @cached_property
     def learning_yearly_summary(self) -> DataFrame:
@@ -244,7 +267,7 @@ class Workspace:
 
     @cached_property
     def latest_role_cost(self) -> DataFrame:
-        return ro.latest_role_cost(self.role_cost)
+        return ro.latest_role_cost(self.sharing("role_cost").role_cost)
 
     @cached_property
     def country_year_summary(self) -> DataFrame:

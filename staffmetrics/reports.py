@@ -137,7 +137,7 @@ def top_absence_loads(spark: SparkSession, base_dir: str, ws: Workspace | None =
 
 
 def absence_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    ws = _ws(spark, base_dir, ws)
+    ws = _ws(spark, base_dir, ws).sharing("absence_fact", "absence_cost")
     return ab.absence_summary(ws.absence_cost, ws.latest_entity_drag, ws.latest_reason_group_drag)
 
 
@@ -183,7 +183,7 @@ def attrition_risk(spark: SparkSession, base_dir: str, ws: Workspace | None = No
 
 def risk_quantile_stats(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     ws = _ws(spark, base_dir, ws)
-    return rk.risk_quantile_stats(ws.risk_features, ws.attrition_risk, ws.risk_params)
+    return rk.risk_quantile_stats(ws.attrition_risk, ws.risk_params)
 
 
 def risk_quantiles_approx(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
@@ -191,7 +191,7 @@ def risk_quantiles_approx(spark: SparkSession, base_dir: str, ws: Workspace | No
 
 
 def latest_risk_table(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    return _ws(spark, base_dir, ws).latest_risk
+    return rk.latest_risk_table(_ws(spark, base_dir, ws).attrition_risk)
 
 
 def entity_risk(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
@@ -252,7 +252,7 @@ def learning_performance(spark: SparkSession, base_dir: str, ws: Workspace | Non
 
 
 def latest_learning(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    return _ws(spark, base_dir, ws).latest_learning
+    return le.latest_learning(_ws(spark, base_dir, ws).sharing("learning").learning)
 
 
 def learning_yearly_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
@@ -276,7 +276,7 @@ def training_impact_pairs(spark: SparkSession, base_dir: str, ws: Workspace | No
 
 
 def learning_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    ws = _ws(spark, base_dir, ws)
+    ws = _ws(spark, base_dir, ws).sharing("learning")
     return le.learning_summary(
         ws.learning_yearly_summary, ws.trained_vs_non_trained, le.training_performance_pairs(ws.learning),
         le.training_impact_pairs(ws.learning), ws.entity_learning,
@@ -348,7 +348,7 @@ def role_cost_summary(spark: SparkSession, base_dir: str, ws: Workspace | None =
 
 
 def role_cost_headline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    ws = _ws(spark, base_dir, ws)
+    ws = _ws(spark, base_dir, ws).sharing("role_cost")
     return ro.role_cost_headline(ws.latest_role_cost, ws.country_year_summary)
 
 

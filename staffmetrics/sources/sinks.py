@@ -49,10 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing any previous content."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, replacing any previous content, and return the written table.
+
+    Rows of a partition folder are brought together first, so it gets few files;
+    Spark splits a folder that is too large for one task.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
