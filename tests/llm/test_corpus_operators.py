@@ -74,6 +74,91 @@ def test_licences_by_sentences(spark):
     assert got == {0: [], 1: [], 2: [], 3: ["MIT"], 4: ["Apache"], 5: ["MIT"], 6: [], 7: ["CC-BY", "CC-BY-NC"]}
 
 
+MIT_TEXT = """The MIT License (MIT)
+Copyright (c) 2020 Example Authors
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+BSD_TEXT = """Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES.
+"""
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+
+
+def test_licences_of_wrapped_and_commented_texts(spark):
+    two_clauses = re.sub(r"(?s)3\. Neither.*?permission\.\n", "", BSD_TEXT)
+    company = BSD_TEXT.replace("the University", "Example Inc.")
+    whole = [(MIT_TEXT, "MIT"), (BSD_TEXT, "BSD-3-Clause"), (two_clauses, "BSD-2-Clause"), (company, "BSD-3-Clause"),
+             (APACHE_HEADER, "Apache"), (GPL_HEADER, "GPL"), (GPL_HEADER.replace("software:", "software;").replace(
+                 "Foundation, either", "Foundation; either"), "GPL"),
+             ("                                 Apache License\n                           Version 2.0, January 2004\n", "Apache"),
+             ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", "GPL"),
+             ("SPDX-License-Identifier: MIT\nimport os", "MIT"), ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause")]
+    signs = ["", "# ", " * ", "// "]
+    texts = [re.sub("(?m)^", sign, text) for text, _ in whole for sign in signs]
+    got = {r["doc_id"]: r["licences"] for r in licenses.licences(texts_table(spark, texts)).collect()}
+    assert got == {i: [whole[i // len(signs)][1]] for i in range(len(texts))}
+
+
+def test_each_known_licence_sentence_is_found(spark):
+    known = [(k, t.replace("#", "3").replace("*", "Some Body")) for k, texts in licenses.SENTENCES.items() for t in texts]
+    got = {r["doc_id"]: r["sentences"] for r in licenses.licences(texts_table(spark, [t + "." for _, t in known])).collect()}
+    assert got == {i: [k] for i, (k, _) in enumerate(known)}
+
+
 def test_archives_round_trip(spark):
     html = [None, "", "<p>é</p>", "<p>é</p>", "", "<b>" + LONG] + [f"<i>{prose(i, 40)}</i>" for i in range(60)]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a.example/{i}\r\nX: y", h) for i, h in enumerate(html)],
