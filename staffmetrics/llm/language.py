@@ -5,8 +5,13 @@ has a bucket by its hash and each bucket an embedding.  A text is the average of
 its subwords' embeddings; a linear softmax layer turns that into language
 probabilities.  Both layers are fitted by stochastic gradient descent on a
 bounded sample of labelled texts.  A part of the sample is kept back to
-calibrate: it sets the temperature that makes probabilities match the observed
-accuracy, and the score under which a text is rejected.
+calibrate the temperature that makes probabilities match the observed accuracy.
+
+Probabilities only compare the learned languages, so they can't tell that a text
+is in none of them.  That is told by how typical its subwords are of any learned
+language.  The typicality that a text needs is calibrated on the texts kept back:
+nearly all of them have it, and nearly none has it when their own language is
+left out.
 """
 
 from __future__ import annotations
@@ -25,8 +30,12 @@ DIMENSIONS = 16
 #: The model learns from about so many labelled texts, shared evenly among the languages.
 SAMPLE_ROWS = 3000
 EPOCHS = 30
-#: Share of the calibration texts that may fall under the rejection score.
-REJECTED_SHARE = 0.001
+#: So many calibration texts may be odd ones, such as mislabelled texts or texts without prose.
+ODD_SHARE = 0.01
+#: With a single learned language there is none to leave out, and texts may be so much less typical than those seen.
+LONE_MARGIN = 0.25
+#: Standard errors by which a text may be less typical: a few subwords say little.
+ERRORS_ALLOWED = 2
 UNKNOWN = "und"
 PIECE = 2**20
 
@@ -64,18 +73,28 @@ def _bucket(grams: np.ndarray, n: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """languages, the logit of each subword bucket for each language, bias, temperature, rejection score."""
+    """The layers as one, the calibration, and how typical each bucket is of each language.
+
+    ``profiles`` holds a bucket's log frequency in a language, less the mean of
+    that language's subwords and over their standard deviation.  Texts under the
+    typicality ``rejection`` are rejected.
+    """
 
     languages: tuple[str, ...]
     logits: np.ndarray
     bias: np.ndarray
     temperature: float
+    profiles: np.ndarray
     rejection: float
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
         shares = counts / np.maximum(counts.sum(-1, keepdims=True), 1)
         return _softmax((shares @ self.logits + self.bias) / self.temperature)
 
+    def typicality(self, counts: np.ndarray) -> float:
+        shares = counts / max(counts.sum(), 1)
+        return float((self.profiles @ shares).max() + _allowance(shares))
+
     def column(self, text: str | Column) -> Column:
         """lang_pred, score and rejected of a text column, whole texts.
 
@@ -90,7 +109,7 @@ class LanguageModel:
                         rows.append((UNKNOWN, 0.0, True))
                         continue
                     p = self.probabilities(counts)
-                    rows.append((self.languages[p.argmax()], float(p.max()), bool(p.max() < self.rejection)))
+                    rows.append((self.languages[p.argmax()], float(p.max()), self.typicality(counts) < self.rejection))
                 yield pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
 
         return F.pandas_udf(predict, "lang_pred string, score double, rejected boolean").asNondeterministic()(text)
@@ -101,6 +120,38 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
+def _allowance(shares: np.ndarray) -> np.ndarray:
+    return ERRORS_ALLOWED * np.sqrt((shares ** 2).sum(-1))
+
+
+def _profiles(shares: np.ndarray, y: np.ndarray, learn: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, float]:
+    """Profiles of the languages from the texts to learn from, and the rejection typicality from those kept back."""
+    smooth = lambda q: np.log(0.99 * q + 0.01 / BUCKETS)
+    number = np.bincount(y[learn], minlength=y.max() + 1)
+    total = np.stack([shares[learn[y[learn] == k]].sum(0, dtype=np.float64) for k in range(len(number))])
+    logs = smooth(total / np.maximum(number, 1)[:, None])
+    weights = np.exp(logs) / np.exp(logs).sum(1, keepdims=True)
+    mean = (weights * logs).sum(1, keepdims=True)
+    spread = np.sqrt((weights * (logs - mean) ** 2).sum(1, keepdims=True)) + 1e-9
+    profiles = (logs - mean) / spread
+    known, foreign, learned = [], [], set(learn.tolist())
+    for i in kept:
+        own, x = y[i], shares[i].astype(np.float64)
+        typical = profiles @ x
+        if i in learned:
+            # A text that was learned from must not count as typical of itself.
+            rest = smooth((total[own] - x).clip(0) / max(number[own] - 1, 1))
+            typical[own] = x @ ((rest - mean[own]) / spread[own])
+        if typical.argmax() == own:
+            known.append(typical[own] + _allowance(x))
+            foreign.extend(np.delete(typical, own).max(keepdims=True) + _allowance(x) if len(number) > 1 else [])
+    if not known:
+        return profiles, -np.inf
+    low = np.quantile(known, ODD_SHARE)
+    # Where a left-out language can't be told from the others, known texts are kept.
+    return profiles, float(min(low, np.quantile(foreign, 1 - ODD_SHARE)) if foreign else low - LONE_MARGIN)
+
+
 def labelled_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """Subword counts and languages of about ``rows`` labelled texts, the same ones in every run."""
     labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
@@ -158,12 +209,8 @@ def fit(shares: np.ndarray, langs: np.ndarray, seed: int = 7) -> LanguageModel:
     at = np.arange(len(kept))
     loss = lambda t: -np.log(np.maximum(_softmax(raw / t)[at, y[kept]], 1e-12)).mean()
     temperature = float(min(np.geomspace(0.25, 8, 41), key=loss))
-    p = _softmax(raw / temperature)
-    right = np.sort(p.max(1)[p.argmax(1) == y[kept]])
-    # Halved, so that texts a little less typical than those seen are still kept.
-    rejection = float(right[int(REJECTED_SHARE * len(right))] / 2) if len(right) else 0.0
     return LanguageModel(tuple(map(str, languages)), logits.astype(np.float64), bias.astype(np.float64), temperature,
-                         rejection)
+                         *_profiles(shares, y, learn, kept))
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:

@@ -248,6 +248,17 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert rows[3]["r"]["lang_pred"] in model.languages and 0 <= rows[3]["r"]["score"] <= 1
 
 
+@pytest.mark.parametrize("learned", [["fr"], ["en", "fr"], ["de", "en", "es"]])
+def test_texts_in_other_languages_are_rejected(spark, data_root, learned):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and length(text) > 200")
+    model = language.train(docs.where(~language.held_out() & docs["lang"].isin(learned)))
+    rows = docs.where(language.held_out()).select("lang", model.column("text").alias("r")).collect()
+    known = [r["r"]["rejected"] for r in rows if r["lang"] in learned]
+    foreign = [r["r"]["rejected"] for r in rows if r["lang"] not in learned]
+    assert len(known) > 10 and sum(known) <= 0.02 * len(known)
+    assert len(foreign) > 10 and sum(foreign) >= 0.95 * len(foreign)
+
+
 def test_top_products_equal_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", 200)
     r = np.random.default_rng(3)
