@@ -132,7 +132,7 @@ def mixed_texts(docs: DataFrame, block_words: int = 512) -> DataFrame:
     """``docs`` as the mixture takes them: each text has its taken words, in order, once per repeat.
 
     Texts of which nothing is taken go.  Rows that repeat both doc_id and text
-    become one.  Other columns stay.
+    become one, also where doc_id is null.  Other columns stay.
     """
     part = F.struct("first", "last", "times")
     pieces = taken_pieces(docs, block_words).where("times > 0 and last > first").groupBy("doc_id", "content").agg(
@@ -145,7 +145,9 @@ def mixed_texts(docs: DataFrame, block_words: int = 512) -> DataFrame:
     columns = docs.columns
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("content"), "text").dropDuplicates(
         ["doc_id", "content"])
-    joined = rows.join(pieces, ["doc_id", "content"]).withColumn("words", F.when(~whole, words))
+    pieces = pieces.withColumnRenamed("doc_id", "piece_id").withColumnRenamed("content", "piece_content")
+    same = F.col("doc_id").eqNullSafe(F.col("piece_id")) & (F.col("content") == F.col("piece_content"))
+    joined = rows.join(pieces, same).withColumn("words", F.when(~whole, words))
     text = F.array_join(F.transform(F.sequence(F.lit(1).cast("long"), "most"), lambda n: F.when(
         whole, F.col("text")).otherwise(one(n))), "\n")
     return joined.select(*(text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in columns))

@@ -235,6 +235,15 @@ def test_mix_meets_targets(spark):
     assert words == {i: r["taken"] for i, r in got.items() if r["taken"]}
 
 
+def test_mixed_texts_keep_documents_without_id(spark):
+    docs = spark.createDataFrame([(None, prose(1, 90), "a"), (None, prose(2, 90), "a"), (3, prose(3, 90), "a")],
+                                 "doc_id long, text string, source string")
+    mixed = mixing.mixed_texts(docs, 30).collect()
+    taken = sum(r["taken"] for r in mixing.taken_words(docs, 30).collect())
+    assert taken and sum(len(r["text"].split()) for r in mixed) == taken
+    assert any(r["doc_id"] is None for r in mixed)
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     got = language.predicted_languages(docs).join(docs, "doc_id").where("held_out and lang is not null and text is not null")
