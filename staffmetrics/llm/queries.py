@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffmetrics.llm import (decontamination, language, licenses, mixing, personal_data, sharding, simhash, token_store,
-                              vector_search, warc)
+from staffmetrics.llm import (decontamination, language, lexical_search, licenses, mixing, personal_data, quality, sharding,
+                              simhash, spelling, token_store, vector_search, warc)
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -69,3 +69,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in forty shards of near equal bytes, equal texts together."""
     return sharding.even_shards(_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' words with the frequent word that each is probably a misspelling or variant of."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document's text is, by a model trained on the labelled ones outside the held-out quarter."""
+    return quality.scored_texts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
