@@ -1,8 +1,9 @@
 """Whole jobs: every KPI family's result tables, and the predictive job.
 
-``run_all_kpis`` writes each published table as Parquet under
-``<out_dir>/<family>/<table>``, and builds later tables on the written ones, so
-every input is cleaned once and every shared table computed once.  ``decision_prototype`` fits the
+``run_all_kpis`` publishes each table at ``<out_dir>/<family>/<table>``, and builds
+later tables on the written ones, so every input is cleaned once and every shared
+table computed once.  Inputs that are looked at employee by employee are also
+dealt by employee, once for all families.  ``decision_prototype`` fits the
 attrition model, segments the latest month, recommends actions and projects
 the scenarios, writing each output the same way when given a folder.
 """
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from staffmetrics import reports as rp
 from staffmetrics.plans import decisions as de
 from staffmetrics.plans.workspace import Workspace
-from staffmetrics.sources.sinks import checkpoint_dir, write_table
+from staffmetrics.sources.dealt import deal
+from staffmetrics.sources.published import publish
+from staffmetrics.sources.sinks import checkpoint_dir
 
 # Published tables of each family, in the order they are written.
 FAMILY_TABLES: dict[str, tuple[str, ...]] = {
@@ -64,10 +67,6 @@ PARTITION_COLUMNS: dict[str, tuple[str, ...]] = {
 
 # Published tables that others are made of, with their names in the workspace.
 SHARED_TABLES: dict[str, str] = {
-    "canonical_staff_months": "staff",
-    "canonical_absence": "absence",
-    "canonical_training": "training",
-    "canonical_appraisals": "appraisals",
     "value_creation": "value",
     "attrition_risk": "attrition_risk",
     "risk_trend": "risk_trend",
@@ -84,6 +83,17 @@ SHARED_TABLES: dict[str, str] = {
     "country_year_summary": "country_year_summary",
 }
 
+# Published inputs that most tables go through employee by employee, with their names in the workspace.
+DEALT_TABLES: dict[str, str] = {
+    "canonical_staff_months": "staff",
+    "canonical_absence": "absence",
+    "canonical_training": "training",
+    "canonical_appraisals": "appraisals",
+}
+
+# Published tables whose latest partition alone feeds further tables, with the name of that part in the workspace.
+LATEST_PARTS: dict[str, str] = {"attrition_risk": "latest_risk", "learning_performance": "latest_learning"}
+
 DECISION_TABLES = (
     "attrition_model", "feature_importance", "attrition_predictions", "workforce_segments", "segment_profile",
     "personas", "segment_members", "decision_baseline", "recommendations", "program_summary",
@@ -104,17 +114,26 @@ def _write_all(spark: SparkSession, ws: Workspace, out_dir: str,
     for family, tables in groups.items():
         for table in tables:
             path = f"{out_dir.rstrip('/')}/{family}/{table}"
-            stored = write_table(getattr(rp, table)(spark, ws.base_dir, ws), path, PARTITION_COLUMNS.get(table, ()))
+            version = publish(getattr(rp, table)(spark, ws.base_dir, ws), path, PARTITION_COLUMNS.get(table, ()))
+            stored = version.table(spark)
             if table in SHARED_TABLES:
                 ws.use_written(SHARED_TABLES[table], stored)
+            if table in DEALT_TABLES:
+                ws.use_written(DEALT_TABLES[table], deal(stored, "employee_id"))
+            if table in LATEST_PARTS:
+                ws.use_written(LATEST_PARTS[table], version.latest_rows(spark))
             # Row counts come from the written files' footers, not from recomputation.
-            written.append((family, table, stored.count(), path))
+            written.append((family, table, stored.count(), version.folder))
     return spark.createDataFrame(written, "family string, table string, rows long, path string")
 
 
 def run_all_kpis(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  ws: Workspace | None = None) -> DataFrame:
-    """Write every family's result tables; returns (family, table, rows, path)."""
+    """Publish every family's result tables; returns (family, table, rows, path).
+
+    ``path`` is the folder of the version just written, as plain Parquet.  A job
+    that stops leaves the earlier versions of all tables that it didn't reach.
+    """
     # A copy: the caller's workspace must not come to read files that a later run replaces.
     ws = copy.copy(ws) if ws else Workspace(spark, base_dir)
     return _write_all(spark, ws, out_dir or default_output_dir(spark, "kpi-run"), FAMILY_TABLES)

@@ -34,6 +34,7 @@ from staffmetrics.plans import risk as rk
 from staffmetrics.plans import roles as ro
 from staffmetrics.plans import value as va
 from staffmetrics.sources import canonical as cn
+from staffmetrics.sources.dealt import deal
 from staffmetrics.sources.sinks import materialize
 from staffmetrics.sources.tables import SourceTables
 
@@ -75,6 +76,13 @@ class Workspace:
                 self.use_written(name, materialize(getattr(self, name)))
         return self
 
+    def dealt_by_employee(self, *names: str) -> Workspace:
+        """Write the named tables once, dealt by employee, for results with several windows or joins by employee."""
+        for name in names:
+            if name not in self._written:
+                self.use_written(name, deal(getattr(self, name), "employee_id"))
+        return self
+
     # canonical inputs
     @cached_property
     def staff(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Persistence: lineage cuts and published result tables.
+"""Lineage cuts: tables that are written once for several readers.
 
 Lineage is cut by writing the table as Parquet under the folder the session
 names in ``spark.checkpoint.dir`` (a shared file system on a cluster) and
@@ -7,8 +7,6 @@ recomputation of the stage that reads the written files.  A written table is
 computed once (an RDD checkpoint of an unpersisted DataFrame computes it twice:
 once for the action, once for the checkpoint files), and its read-back gets
 column pruning, filter pushdown and file-size statistics for join planning.
-Result tables are written with ``mode("overwrite")`` so that a rerun after a
-failure replaces, never appends.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,29 +31,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return folder
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """A folder for a written table that no other table uses; fails on a cluster that names no checkpoint folder."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several statistics or outputs re-read.
 
     Writes the table once as Parquet in a fresh folder under the session's
-    checkpoint folder and returns its read-back; without a checkpoint folder
-    the table stays lazy (and is recomputed by each reader).
+    checkpoint folder and returns its read-back.  Readers may rely on the rows
+    staying as they were written, so a cluster without such a folder is an error.
     """
-    folder = checkpoint_dir(df.sparkSession)
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = new_table_path(df.sparkSession)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any previous content, and return the written table.
-
-    Rows of a partition folder are brought together first, so it gets few files;
-    Spark splits a folder that is too large for one task.
-    """
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
