@@ -8,8 +8,10 @@ by the order of the centroids so equal partitions give equal ids.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -56,17 +58,21 @@ def standardize(imputed: DataFrame, params: SegmentParams | None = None) -> Data
 
 
 def best_kmeans(vectors: DataFrame, params: SegmentParams | None = None) -> KMeansModel:
-    """Fit k-means from ``starts`` seeds and keep the lowest within-cluster cost."""
+    """Fit k-means from ``starts`` seeds and keep the lowest within-cluster cost, ties to the first seed.
+
+    A fit is a chain of short jobs that leave most cores idle, so several run at the same time.
+    """
     p = params or SegmentParams()
     if not 3 <= p.k <= 8:
         raise ValueError("the number of segments must be between 3 and 8")
-    best: KMeansModel | None = None
-    for i in range(p.starts):
-        model = KMeans(k=p.k, seed=p.seed + i, featuresCol="features", predictionCol="_cluster").fit(vectors)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    assert best is not None
-    return best
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=p.k, seed=p.seed + start, featuresCol="features", predictionCol="_cluster").fit(vectors)
+
+    with ThreadPoolExecutor(p.starts_at_once) as pool:
+        # Each thread gets the caller's job group and other local properties.
+        fits = [pool.submit(inheritable_thread_target(vectors.sparkSession)(fit), start) for start in range(p.starts)]
+        return min((f.result() for f in fits), key=lambda model: model.summary.trainingCost)
 
 
 @dataclass

@@ -12,8 +12,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The largest size of a sketch that Spark offers, and the usual error of its ranks.
+SKETCH_SIZE = 65535
+SKETCH_ERROR = 2.296 / SKETCH_SIZE ** 0.9021
+
+
+def quantile_sketches(df: DataFrame, value_col: str, keys: Sequence[str]) -> DataFrame:
+    """Per group what ``exact_quantiles`` needs to know of a column: keys, n, mn, mx, sketch.
+
+    Groups can be added later, and any of them merged, without the rows.  NULLs and NaNs are ignored.
+    """
+    x = F.col(value_col).cast("double")
+    return df.where(x.isNotNull() & ~F.isnan(x)).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(x).alias("mn"), F.max(x).alias("mx"),
+        F.kll_sketch_agg_double(x, SKETCH_SIZE).alias("sketch"))
+
+
+def merged_quantiles(sketches: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """One row for all groups: n, mn, mx and b, the approximate quantiles (NULL without any value)."""
+    all_groups = sketches.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.min("mn").alias("mn"), F.max("mx").alias("mx"),
+                              F.kll_merge_agg_double("sketch").alias("_all"))
+    # An empty sketch has no quantiles to ask for.
+    return all_groups.select("n", "mn", "mx", F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(
+        "_all", F.array(*(F.lit(float(q)) for q in probs)))).alias("b"))
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], out_cols: Sequence[str],
-                    accuracy: int = 100000) -> DataFrame:
+                    accuracy: int = 100000, sketches: DataFrame | None = None) -> DataFrame:
     """Linear-interpolated quantiles (as ``percentile``) of a continuous column, one row.
 
     Spark's exact ``percentile`` keeps a map of every distinct value in one
@@ -25,17 +50,18 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], out_c
     only happens for inputs smaller than ``accuracy`` rows, the whole (small)
     column is ranked for that quantile instead, so the answer is always exact.
     All quantiles share the same three passes.  NULLs and NaNs are ignored; the
-    results are NULL for an empty column.
+    results are NULL for an empty column.  With the column's stored
+    ``quantile_sketches`` the brackets come from them, and one pass is saved.
     """
     probs = [float(q) for q in probs]
-    eps = 3.0 / accuracy
+    eps = 3.0 / accuracy if sketches is None else 3.0 * SKETCH_ERROR
     spark = df.sparkSession
     x = df.select(F.col(value_col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
     edges = [e for q in probs for e in (max(q - eps, 0.0), min(q + eps, 1.0))]
     sketch = x.agg(
         F.count(F.lit(1)).alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
         F.percentile_approx("x", edges, accuracy).alias("b"),
-    )
+    ) if sketches is None else merged_quantiles(sketches, edges)
     wanted = spark.createDataFrame([(i, q) for i, q in enumerate(probs)], "i int, q double")
     pos = F.col("q") * (F.col("n") - 1)
     s1 = wanted.crossJoin(sketch).select(

@@ -111,6 +111,7 @@ class SegmentParams:
     )
     k: int = 5
     starts: int = 12
+    starts_at_once: int = 4
     seed: int = 7
 
 

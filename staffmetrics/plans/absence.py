@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmetrics.functions.columns import safe_divide
+from staffmetrics.operators.members import BITS, cells, merged, numbered
 from staffmetrics.operators.ordered import last_by_row
 from staffmetrics.params import AbsenceParams
 
 FACT_KEYS = ("employee_id", "period", "year", "country", "entity", "job", "reason_group", "reason_detail")
+CELL_KEYS = ("period", "year", "entity", "reason_group", "reason_detail")
 
 
 def absence_standardized(absence: DataFrame, params: AbsenceParams | None = None) -> DataFrame:
@@ -71,13 +73,29 @@ def _headcount_by_period(dimension: DataFrame) -> DataFrame:
     return dimension.groupBy("period").agg(F.count(F.lit(1)).alias("active_employees"))
 
 
+def absence_cells(fact: DataFrame) -> DataFrame:
+    """The fact without its employees' names: days, and who was absent as bits, per month, entity and reason.
+
+    The monthly and yearly roll-ups take it in place of the fact.
+    """
+    # People of an entity are numbered one after the other, so a cell has few rows.
+    employees = fact.groupBy("employee_id").agg(F.min("entity").alias("_home"))
+    numbers = numbered(employees, F.col("_home"), F.col("employee_id")).select("employee_id", "number")
+    return cells(fact.join(numbers, "employee_id"), CELL_KEYS, ["total_absence_days"])
+
+
+def _totals(fact: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Days and distinct employees per group, from the fact or from its cells."""
+    if BITS in fact.columns:
+        return merged(fact, keys, ["total_absence_days"], count)
+    return fact.groupBy(*keys).agg(F.sum("total_absence_days").alias("total_absence_days"),
+                                   F.count_distinct("employee_id").alias(count))
+
+
 def monthly_drag(fact: DataFrame, dimension: DataFrame, params: AbsenceParams | None = None) -> DataFrame:
     """For each month with absence: days, absentees and lost FTE, also per panel employee."""
     p = params or AbsenceParams()
-    monthly = fact.groupBy("period", "year").agg(
-        F.sum("total_absence_days").alias("total_absence_days"),
-        F.count_distinct("employee_id").alias("employees_with_absence"),
-    )
+    monthly = _totals(fact, ["period", "year"], "employees_with_absence")
     m = monthly.join(_headcount_by_period(dimension), "period", "left")
     lost = F.col("total_absence_days") / p.working_days_per_fte
     return m.select(
@@ -128,10 +146,7 @@ def entity_year_drag(fact: DataFrame, dimension: DataFrame, finance: DataFrame,
                      params: AbsenceParams | None = None) -> DataFrame:
     """Absence cost per year and entity, against the entity's mean monthly headcount."""
     p = params or AbsenceParams()
-    by_entity = fact.groupBy("year", "entity").agg(
-        F.sum("total_absence_days").alias("total_absence_days"),
-        F.count_distinct("employee_id").alias("affected_employees"),
-    )
+    by_entity = _totals(fact, ["year", "entity"], "affected_employees")
     # Two levels: distinct employees per entity-month, then their mean over the year's months.
     monthly_heads = (
         dimension.filter(F.col("entity").isNotNull())
@@ -160,10 +175,7 @@ def reason_year_drag(fact: DataFrame, finance: DataFrame, reason_col: str,
                      params: AbsenceParams | None = None) -> DataFrame:
     """Absence cost per year and reason (``reason_group`` or ``reason_detail``)."""
     p = params or AbsenceParams()
-    by_reason = fact.groupBy("year", reason_col).agg(
-        F.sum("total_absence_days").alias("total_absence_days"),
-        F.count_distinct("employee_id").alias("affected_employees"),
-    )
+    by_reason = _totals(fact, ["year", reason_col], "affected_employees")
     lost = F.col("total_absence_days") / p.working_days_per_fte
     out = by_reason.join(F.broadcast(finance.select("year", "hcva_per_fte")), "year", "left")
     return out.select(

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from staffmetrics import reports as rp
 from staffmetrics.plans import decisions as de
+from staffmetrics.plans.absence import absence_cells
 from staffmetrics.plans.workspace import Workspace
 from staffmetrics.sources.dealt import deal
 from staffmetrics.sources.published import publish
-from staffmetrics.sources.sinks import checkpoint_dir
+from staffmetrics.sources.sinks import checkpoint_dir, materialize
 
 # Published tables of each family, in the order they are written.
 FAMILY_TABLES: dict[str, tuple[str, ...]] = {
@@ -120,6 +121,8 @@ def _write_all(spark: SparkSession, ws: Workspace, out_dir: str,
                 ws.use_written(SHARED_TABLES[table], stored)
             if table in DEALT_TABLES:
                 ws.use_written(DEALT_TABLES[table], deal(stored, "employee_id"))
+            if table == "absence_fact":
+                ws.use_written("absence_totals", materialize(absence_cells(stored)))
             if table in LATEST_PARTS:
                 ws.use_written(LATEST_PARTS[table], version.latest_rows(spark))
             # Row counts come from the written files' footers, not from recomputation.

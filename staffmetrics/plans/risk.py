@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmetrics.functions.columns import clip, month_start, months_diff, share_of
@@ -24,6 +24,8 @@ from staffmetrics.operators.stats import (
     equal_width_histogram,
     exact_quantiles,
     fallback_positive,
+    merged_quantiles,
+    quantile_sketches,
 )
 from staffmetrics.params import RiskParams
 from staffmetrics.sources.sinks import materialize
@@ -188,12 +190,17 @@ def score_features(features: DataFrame, stats: DataFrame, segments: DataFrame,
     )
 
 
-def score_band_cuts(scored: DataFrame, params: RiskParams | None = None) -> DataFrame:
-    """One row: exact q33 and q67 of the risk score over all rows."""
+def score_sketches(scored: DataFrame) -> DataFrame:
+    """A quantile sketch of the risk scores of each month."""
+    return quantile_sketches(scored, "risk_score", ["period"])
+
+
+def score_band_cuts(scored: DataFrame, params: RiskParams | None = None, sketches: DataFrame | None = None) -> DataFrame:
+    """One row: exact q33 and q67 of the risk score over all rows, found with the months' sketches if there are any."""
     p = params or RiskParams()
     lo_q, hi_q = p.band_quantiles
     return exact_quantiles(scored, "risk_score", [lo_q, hi_q], ["q33_risk_score", "q67_risk_score"],
-                           p.quantile_sketch_accuracy)
+                           p.quantile_sketch_accuracy, sketches)
 
 
 def band_scores(scored: DataFrame, cuts: DataFrame, params: RiskParams | None = None) -> DataFrame:
@@ -217,23 +224,20 @@ def attrition_risk(features: DataFrame, params: RiskParams | None = None) -> Dat
     segments = materialize(segment_rates(feats, p))
     scored = materialize(score_features(feats, feature_statistics(feats, p), segments, p))
     # The cuts are one row: written once, so readers of the banded table do not re-rank the scores.
-    cuts = materialize(score_band_cuts(scored, p))
+    cuts = materialize(score_band_cuts(scored, p, materialize(score_sketches(scored))))
     return band_scores(scored, cuts, p).select(*RISK_COLUMNS)
 
 
-def risk_quantile_stats(risk: DataFrame, params: RiskParams | None = None) -> DataFrame:
+def risk_quantile_stats(risk: DataFrame, params: RiskParams | None = None, sketches: DataFrame | None = None) -> DataFrame:
     """The statistics the score depends on, as one row; the scored table still has the features."""
     p = params or RiskParams()
-    return feature_statistics(risk, p).crossJoin(score_band_cuts(risk, p))
+    return feature_statistics(risk, p).crossJoin(score_band_cuts(risk, p, sketches))
 
 
-def risk_quantiles_approx(risk: DataFrame, probs: Sequence[float] = (0.33, 0.67, 0.9),
-                          accuracy: int = 10000) -> DataFrame:
-    """Sketch-based quantiles of the risk score (rank error within n / accuracy)."""
-    approx = risk.agg(F.percentile_approx("risk_score", list(probs), accuracy).alias("_v"))
-    spark: SparkSession = risk.sparkSession
-    qs = spark.createDataFrame([(i, float(q)) for i, q in enumerate(probs)], "_i int, q double")
-    return qs.crossJoin(approx).select("q", F.element_at("_v", F.col("_i") + 1).alias("value"))
+def risk_quantiles_approx(sketches: DataFrame, probs: Sequence[float] = (0.33, 0.67, 0.9)) -> DataFrame:
+    """Approximate quantiles of the risk score from the months' sketches alone."""
+    q = F.array(*(F.lit(float(x)) for x in probs))
+    return merged_quantiles(sketches, probs).select(F.inline(F.arrays_zip(q.alias("q"), F.coalesce("b", F.array()).alias("value"))))
 
 
 # ------------------------------------------------------------------ roll-ups

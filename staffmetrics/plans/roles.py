@@ -8,7 +8,7 @@ workforce; the panel side is aggregated to roles before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmetrics.functions.columns import (
@@ -19,6 +19,7 @@ from staffmetrics.functions.columns import (
     share_of,
     weighted_mean_agg,
 )
+from staffmetrics.operators.labels import with_normalized
 from staffmetrics.operators.ordered import dedupe_ordered, latest_rows_with_data
 from staffmetrics.params import RoleParams
 
@@ -69,9 +70,8 @@ def employee_year_roles(staff: DataFrame, params: RoleParams | None = None) -> D
     Also carries the chosen line's ``row_id``, which orders labels.
     """
     p = params or RoleParams()
-    rows = staff.withColumn("job_norm", normalize_text("job")).filter(
-        F.col("country").isin(*p.countries) & F.col("job").isNotNull() & (F.col("job_norm") != "")
-    ).withColumn("year", F.year("period"))
+    known = staff.filter(F.col("country").isin(*p.countries) & F.col("job").isNotNull())
+    rows = with_normalized(known, "job", "job_norm").filter(F.col("job_norm") != "").withColumn("year", F.year("period"))
     last = dedupe_ordered(rows, ["employee_id", "year"], [F.col("period").desc(), F.col("row_id").desc()])
     return last.select("employee_id", "year", "country", "entity", "job", "job_norm", "row_id")
 
@@ -217,33 +217,50 @@ def cost_performance_pairs(latest: DataFrame) -> DataFrame:
              "employees_panel", "quadrant")
 
 
-def _top_job(ranked: DataFrame, out: str) -> DataFrame:
-    return ranked.limit(1).select(F.col("job").alias(out))
+def _first_job(quadrant: str, by: str) -> Column:
+    """The job that leads a watch list, as an aggregate; see ``watch_list``."""
+    order = F.struct(F.col(by).isNull(), -F.col(by), -F.col("employees_panel"), F.col("country"), F.col("job_norm"))
+    return F.min_by("job", F.when(F.col("quadrant") == quadrant, order))
 
 
-def role_cost_summary(latest: DataFrame) -> DataFrame:
-    head = latest.agg(
-        F.max("year").alias("year"),
+def _latest_with_data() -> Column:
+    """Orders years so that the one ``latest_role_cost`` shows comes last."""
+    return F.struct("has_performance", "year")
+
+
+def role_cost_summary(roles: DataFrame) -> DataFrame:
+    """One row on the latest year with performance data, in one pass over the roles of all years."""
+    by_year = roles.groupBy("year").agg(
+        F.bool_or(F.col("average_role_performance").isNotNull()).alias("has_performance"),
         F.avg("role_cost_efficiency").alias("avg_role_cost_efficiency"),
         F.avg("compensation_match_share").alias("avg_compensation_match_share"),
+        _first_job(EFFICIENCY_RISK, "role_compensation_index").alias("top_efficiency_risk_role"),
+        _first_job(STRATEGIC, "role_cost_efficiency").alias("top_strategic_role"),
+        _first_job(RETENTION_RISK, "role_cost_efficiency").alias("top_retention_risk_role"),
     )
-    return (
-        head.join(_top_job(efficiency_risk_roles(latest), "top_efficiency_risk_role"), F.lit(True), "left")
-        .join(_top_job(strategic_high_value_roles(latest), "top_strategic_role"), F.lit(True), "left")
-        .join(_top_job(retention_risk_roles(latest), "top_retention_risk_role"), F.lit(True), "left")
-    )
+    shown = F.struct(*(c for c in by_year.columns if c != "has_performance"))
+    return by_year.agg(F.max_by(shown, _latest_with_data()).alias("shown")).select("shown.*")
 
 
-def role_cost_headline(latest: DataFrame, summary: DataFrame) -> DataFrame:
-    head = latest.agg(
-        F.max("year").alias("role_year"),
+def role_cost_headline(roles: DataFrame) -> DataFrame:
+    """One row: the latest year with performance data, and the quadrant shares of the latest year of all."""
+    by_country = roles.groupBy("country", "year").agg(
         F.count(F.lit(1)).alias("roles"),
-        F.avg("role_cost_efficiency").alias("avg_role_cost_efficiency"),
+        F.bool_or(F.col("average_role_performance").isNotNull()).alias("has_performance"),
+        F.sum("role_cost_efficiency").alias("_efficiency"), F.count("role_cost_efficiency").alias("_rated"),
+        share_of(F.col("quadrant") == EFFICIENCY_RISK).alias("efficiency_risk_share"),
+        share_of(F.col("quadrant") == RETENTION_RISK).alias("retention_risk_share"),
     )
-    last_year = summary.agg(F.max("year").alias("_y"))
-    shares = summary.join(F.broadcast(last_year), F.col("year") == F.col("_y"), "left_semi").agg(
-        F.max("year").alias("summary_year"),
+    by_year = by_country.groupBy("year").agg(
+        F.sum("roles").alias("roles"),
+        F.bool_or("has_performance").alias("has_performance"),
+        nonzero_divide(F.sum("_efficiency"), F.sum("_rated")).alias("avg_role_cost_efficiency"),
         F.avg("efficiency_risk_share").alias("efficiency_risk_share"),
         F.avg("retention_risk_share").alias("retention_risk_share"),
     )
-    return head.crossJoin(shares)
+    return by_year.agg(
+        F.max_by(F.struct("year", "roles", "avg_role_cost_efficiency"), _latest_with_data()).alias("r"),
+        F.max_by(F.struct("year", "efficiency_risk_share", "retention_risk_share"), "year").alias("s"),
+    ).select(
+        F.col("r.year").alias("role_year"), F.coalesce("r.roles", F.lit(0)).cast("long").alias("roles"),
+        "r.avg_role_cost_efficiency", F.col("s.year").alias("summary_year"), "s.efficiency_risk_share", "s.retention_risk_share")

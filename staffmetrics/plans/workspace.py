@@ -49,10 +49,11 @@ class Workspace:
                  review_params: ReviewCountryParams | None = None,
                  model_params: ModelParams | None = None,
                  segment_params: SegmentParams | None = None,
-                 action_params: ActionParams | None = None) -> None:
+                 action_params: ActionParams | None = None,
+                 lists_dir: str | None = None) -> None:
         self.spark = spark
         self.base_dir = base_dir
-        self.raw = SourceTables(spark, base_dir)
+        self.raw = SourceTables(spark, base_dir, lists_dir)
         self.value_params = value_params or ValueParams()
         self.risk_params = risk_params or RiskParams()
         self.learning_params = learning_params or LearningParams()
@@ -130,9 +131,14 @@ class Workspace:
     def absence_fact(self) -> DataFrame:
         return ab.absence_fact(self.absence_standardized, self.dimension, self.absence_params)
 
+    @cached_property
+    def absence_totals(self) -> DataFrame:
+        """What the absence roll-ups add up: the fact, or its written cells in jobs that make several of them."""
+        return self.absence_fact
+
     @cached_property
     def monthly_drag(self) -> DataFrame:
-        return ab.monthly_drag(self.absence_fact, self.dimension, self.absence_params)
+        return ab.monthly_drag(self.absence_totals, self.dimension, self.absence_params)
 
     @cached_property
     def absence_cost(self) -> DataFrame:
@@ -140,15 +146,15 @@ class Workspace:
 
     @cached_property
     def entity_year_drag(self) -> DataFrame:
-        return ab.entity_year_drag(self.absence_fact, self.dimension, self.finance, self.absence_params)
+        return ab.entity_year_drag(self.absence_totals, self.dimension, self.finance, self.absence_params)
 
     @cached_property
     def reason_group_year_drag(self) -> DataFrame:
-        return ab.reason_year_drag(self.absence_fact, self.finance, "reason_group", self.absence_params)
+        return ab.reason_year_drag(self.absence_totals, self.finance, "reason_group", self.absence_params)
 
     @cached_property
     def reason_detail_year_drag(self) -> DataFrame:
-        return ab.reason_year_drag(self.absence_fact, self.finance, "reason_detail", self.absence_params)
+        return ab.reason_year_drag(self.absence_totals, self.finance, "reason_detail", self.absence_params)
 
     @cached_property
     def latest_entity_drag(self) -> DataFrame:
@@ -200,6 +206,10 @@ class Workspace:
         # written once inside attrition_risk; banding it is a projection with one-row cuts.
         return rk.attrition_risk(self.risk_features, self.risk_params)
 
+    @cached_property
+    def score_sketches(self) -> DataFrame:
+        return materialize(rk.score_sketches(self.attrition_risk))
+
     @cached_property
     def latest_risk(self) -> DataFrame:
         return latest_rows(self.attrition_risk, "period")

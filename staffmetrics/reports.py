@@ -183,11 +183,11 @@ def attrition_risk(spark: SparkSession, base_dir: str, ws: Workspace | None = No
 
 def risk_quantile_stats(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     ws = _ws(spark, base_dir, ws)
-    return rk.risk_quantile_stats(ws.attrition_risk, ws.risk_params)
+    return rk.risk_quantile_stats(ws.attrition_risk, ws.risk_params, ws.score_sketches)
 
 
 def risk_quantiles_approx(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    return rk.risk_quantiles_approx(_ws(spark, base_dir, ws).attrition_risk)
+    return rk.risk_quantiles_approx(_ws(spark, base_dir, ws).score_sketches)
 
 
 def latest_risk_table(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
@@ -344,12 +344,11 @@ def cost_performance_pairs(spark: SparkSession, base_dir: str, ws: Workspace | N
 
 
 def role_cost_summary(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    return ro.role_cost_summary(_ws(spark, base_dir, ws).latest_role_cost)
+    return ro.role_cost_summary(_ws(spark, base_dir, ws).role_cost)
 
 
 def role_cost_headline(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
-    ws = _ws(spark, base_dir, ws)
-    return ro.role_cost_headline(ws.latest_role_cost, ws.country_year_summary)
+    return ro.role_cost_headline(_ws(spark, base_dir, ws).role_cost)
 
 
 # ------------------------------------------------------------------ cross-family

@@ -9,9 +9,11 @@ else (column pruning reaches the file reader).
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -80,6 +82,9 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+FILE_LIST_SCHEMA = "path string, modified timestamp, length long, columns string"
+
+
 class MissingColumnsError(ValueError):
     """A source table lacks required columns."""
 
@@ -110,13 +115,48 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def _merged_columns(spark: SparkSession, *paths: str) -> StructType:
+    """The columns of all Parquet files at these paths together; reads every footer."""
+    return spark.read.option("mergeSchema", "true").parquet(*paths).schema
+
+
+def listed_columns(spark: SparkSession, path: str, list_path: str) -> StructType:
+    """The columns of all files of a table, from a stored list of files that is brought up to date.
+
+    Only the footers of files that are new, or that have changed since, are read.
+    Each update adds one file to the list, with the new files and their columns.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(
+        path).select("path", F.col("modificationTime").alias("modified"), "length")
+    try:
+        known = spark.read.schema(FILE_LIST_SCHEMA).parquet(list_path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = spark.createDataFrame([], FILE_LIST_SCHEMA)
+    columns = [StructType.fromJson(json.loads(r["columns"])) for r in known.select("columns").distinct().collect()]
+    new = files.join(known, ["path", "modified", "length"], "left_anti").collect()
+    if new:
+        # At first everything is new, and the table's own path stands for all its files.
+        found = _merged_columns(spark, *(r["path"] for r in new)) if columns else _merged_columns(spark, path)
+        spark.createDataFrame([(*r, found.json()) for r in new], FILE_LIST_SCHEMA).coalesce(1).write.mode("append").parquet(list_path)
+        columns.append(found)
+    return StructType(list({f.name: f for schema in columns for f in schema.fields}.values()))
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, lists_dir: str | None = None) -> DataFrame:
     """Read one raw table from ``<base_dir>/<name>.parquet`` conformed to its schema.
 
     Files of one table may differ in their optional columns, so the columns of
-    all files count, not those of the first one that Spark happens to look at.
+    all files count.  A file that has every declared column settles that alone.
+    If the first one lacks some, the footers of all files are read, or with
+    ``lists_dir``, a folder for lists of known files, those of new files only.
     """
-    return conform(spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)), name)
+    path = table_path(base_dir, name)
+    columns = spark.read.parquet(path).schema
+    if not set(RAW_SCHEMAS[name].names) <= {c.strip() for c in columns.names}:
+        columns = listed_columns(spark, path, f"{lists_dir}/{name}") if lists_dir else _merged_columns(spark, path)
+    return conform(spark.read.schema(columns).parquet(path), name)
 
 
 @dataclass
@@ -125,11 +165,12 @@ class SourceTables:
 
     spark: SparkSession
     base_dir: str
+    lists_dir: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            self._cache[name] = read_table(self.spark, self.base_dir, name, self.lists_dir)
         return self._cache[name]
