@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from staffmetrics.ml import attrition as ml
 from staffmetrics.ml import segments as sg
 from staffmetrics.plans import absence as ab
+from staffmetrics.plans import audits as au
 from staffmetrics.plans import decisions as de
+from staffmetrics.plans import erasure as er
 from staffmetrics.plans import flows as fl
 from staffmetrics.plans import learning as le
+from staffmetrics.plans import people as pe
 from staffmetrics.plans import risk as rk
 from staffmetrics.plans import roles as ro
 from staffmetrics.plans import value as va
 from staffmetrics.plans.headlines import kpi_snapshot as _kpi_snapshot
 from staffmetrics.plans.workspace import Workspace
 from staffmetrics.sources import canonical as cn
+from staffmetrics.sources.dealt import deal
 from staffmetrics.sources.sinks import materialize
 from staffmetrics.operators.stats import value_shares
 
@@ -457,3 +461,40 @@ def employee_holdout(spark: SparkSession, base_dir: str, ws: Workspace | None =
 
 def workforce_flows(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     return fl.workforce_flows(materialize(_ws(spark, base_dir, ws).dimension))
+
+
+# ------------------------------------------------------------------ people, audits and data protection
+
+
+def _labelled_panel(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The employee-month panel, written once by employee, and its leave labels."""
+    panel = deal(ws.employee_month, "employee_id")
+    return panel, rk.leave_label(panel, ws.risk_params, ws.calendar)
+
+
+def workforce_disclosure(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
+    return pe.workforce_disclosure(*_labelled_panel(ws), ws.training_monthly)
+
+
+def retention_curves(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return pe.retention_curves(*_labelled_panel(_ws(spark, base_dir, ws)))
+
+
+def training_uplift(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
+    return pe.training_uplift(ws.learning, ws.performance_yearly)
+
+
+def risk_bias_audit(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return au.risk_bias_audit(_ws(spark, base_dir, ws).attrition_risk)
+
+
+def feature_drift(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
+    return au.feature_drift(ws.attrition_dataset, ws.model_params.features)
+
+
+def erasure_schedule(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = _ws(spark, base_dir, ws)
+    return er.erasure_schedule(ws.raw, materialize(er.erase_months(_labelled_panel(ws)[1])))

@@ -139,3 +139,137 @@ def pay_workbook(spark: SparkSession, base_dir: str) -> DataFrame:
     if grid.isEmpty():
         raise ValueError("no pay line found in the pay workbooks")
     return grid
+
+
+# ------------------------------------------------------- sheets whose first row is the header
+
+# Landed columns and the headers they stand under, per folder; the spelling is that of the files.
+STAFF_HEADERS = {
+    "employee_id": "ID Employee",
+    "period": "PERIOD",
+    "country": "COUNTRY_GROUP_LABEL_EN",
+    "country_code": "COUNTRY_GROUP",
+    "entity": "ENTITY_LABEL_LOCAL",
+    "job": "POSTE_LABEL_LOCAL",
+    "age_range": "Age range",
+    "gender": "SEXE_GROUP_LABEL_EN",
+    "contract_type": "CONTRACT_GROUP_LABEL_EN",
+    "hire_date": "DATE_ENTRY_GROUP",
+    "post_date": "DATE_ENTRY_POSTE",
+}
+TRAINING_HEADERS = {
+    "employee_code": "Employee Code",
+    "total_training_hours": "Total_Training_Hours",
+    "session_start_date": "Seesion_Start_Date",
+    "session_end_date": "Session_End_Date",
+    "year": "Year",
+    "status": "Status",
+    "session_id": "Session_ID",
+    "certifications": "Certifications",
+}
+TRAINING_OPTIONAL = ("session_start_date", "session_end_date", "year")
+REVIEW_HEADERS = {
+    "employee_ref": "IUG",
+    "review_year": "Année",
+    "performance_score": "Note de performance",
+    "job_title": "Libellé emploi",
+    "country_code": "Pays",
+    "legal_employer": "Nom de l'employeur légal",
+}
+SURVEY_HEADERS = {
+    "employee_ref": "Matricule",
+    "status": "Status",
+    "session_start_date": "Date de début de session",
+    "session_end_date": "Date de fin de session",
+    "response_date": "Date",
+}
+SURVEY_OPTIONAL = ("status", "session_start_date", "session_end_date", "response_date")
+# A survey column is a question if its normalised header contains one of these.
+SURVEY_QUESTIONS = (
+    "considerez vous que cette formation vous a permis",
+    "la formation a t elle repondu a vos attentes initiales",
+    "estimez vous que la formation etait en adequation",
+    "recommanderiez vous ce stage",
+    "utilisez vous les connaissances acquises",
+)
+
+
+def hr_sheet_rows(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """The spreadsheet rows of one folder of plain HR workbooks."""
+    return spark.read.schema(ROW_SCHEMA).parquet(f"{base_dir}/hr_sheet_rows.parquet").where(F.col("folder") == folder)
+
+
+def _sheet_headers(rows: DataFrame, sheet: str) -> DataFrame:
+    """Every workbook with the trimmed headers of its sheet, NULL if it has no such sheet or the sheet no first row."""
+    first = (F.col("sheet") == sheet) & (F.col("row_pos") == 0)
+    return rows.groupBy("workbook").agg(F.min_by(F.when(first, F.transform("cells", trim_unicode)), F.when(
+        first, F.col("sheet_pos"))).alias("headers"))
+
+
+def _fail_on(lacking: DataFrame, sheet: str) -> None:
+    """Raise with all workbooks of a table of workbook and what it lacks."""
+    found = sorted(f"{r['workbook']} ({r['lacks']})" for r in lacking.select("workbook", "lacks").collect())
+    if found:
+        raise ValueError(f"workbook(s) without sheet '{sheet}' or a required header: {', '.join(found)}")
+
+
+def sheet_lines(rows: DataFrame, sheet: str, headers: dict[str, str], optional: tuple[str, ...] = ()) -> DataFrame:
+    """One line per row below the header of ``sheet`` in each workbook, with the cells under ``headers`` as they are.
+
+    Of columns with the same header the leftmost counts.  Columns outside
+    ``optional`` must be in every workbook, or all workbooks that lack one are
+    named in an error.  Rows that are blank in all these columns are left out.
+    """
+    found = materialize(_sheet_headers(rows, sheet))
+    required = F.array(*(F.lit(h) for c, h in headers.items() if c not in optional))
+    _fail_on(found.withColumn("lacks", F.when(F.col("headers").isNull(), F.lit("sheet")).otherwise(
+        F.array_join(F.array_except(required, "headers"), ", "))).where("lacks != ''"), sheet)
+    # An index of -1, for a header that isn't there, gives NULL.
+    cell = lambda name: F.get("cells", (F.array_position("headers", name) - 1).cast("int"))
+    lines = rows.where((F.col("sheet") == sheet) & (F.col("row_pos") > 0)).join(found, "workbook").select(
+        "workbook", "row_pos", *(cell(name).alias(column) for column, name in headers.items()))
+    return lines.where(_any_filled(*map(F.col, headers)))
+
+
+def _any_filled(*cells: Column) -> Column:
+    return F.exists(F.array(*cells), lambda text: F.coalesce(trim_unicode(text) != "", F.lit(False)))
+
+
+def survey_lines(rows: DataFrame, sheet: str = "Data") -> DataFrame:
+    """One line per answered survey: the named columns, and the answers to the workbook's questions from left to right."""
+    headers = materialize(_sheet_headers(rows, sheet))
+    asked = F.lit(False)
+    for question in SURVEY_QUESTIONS:
+        asked |= F.contains(F.col("norm"), F.lit(question))
+    questions = headers.select("workbook", F.posexplode("headers").alias("at", "header")).withColumn(
+        "norm", normalize_text("header")).where(asked).groupBy("workbook").agg(F.sort_array(F.collect_list("at")).alias("questions"))
+    found = materialize(headers.join(questions, "workbook", "left"))
+    _fail_on(found.withColumn("lacks", F.when(F.col("headers").isNull(), F.lit("sheet")).when(
+        ~F.array_contains("headers", SURVEY_HEADERS["employee_ref"]), F.lit(SURVEY_HEADERS["employee_ref"])).when(
+        F.col("questions").isNull(), F.lit("any question"))).where("lacks is not null"), sheet)
+    cell = lambda name: F.get("cells", (F.array_position("headers", name) - 1).cast("int"))
+    lines = rows.where((F.col("sheet") == sheet) & (F.col("row_pos") > 0)).join(found, "workbook").select(
+        "workbook", "row_pos", *(cell(name).alias(column) for column, name in SURVEY_HEADERS.items()),
+        F.transform("questions", lambda at: F.get("cells", at)).alias("answers"))
+    return lines.where(_any_filled(F.col("employee_ref")) | F.exists(
+        "answers", lambda text: F.coalesce(trim_unicode(text) != "", F.lit(False))))
+
+
+def staff_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All monthly staff workbooks as one written table of raw staff lines."""
+    return materialize(sheet_lines(hr_sheet_rows(spark, base_dir, "effectifs"), "Sheet1", STAFF_HEADERS))
+
+
+def training_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All training workbooks as one written table of raw attendance lines."""
+    return materialize(sheet_lines(hr_sheet_rows(spark, base_dir, "formations"), "Final_CSV", TRAINING_HEADERS, TRAINING_OPTIONAL))
+
+
+def appraisal_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All annual review workbooks as one written table of raw review lines."""
+    return materialize(sheet_lines(hr_sheet_rows(spark, base_dir, "evaluations"), "Database", REVIEW_HEADERS))
+
+
+def survey_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All workbooks of delayed training surveys as one written table of raw answers."""
+    return materialize(survey_lines(hr_sheet_rows(spark, base_dir, "enquetes")))
