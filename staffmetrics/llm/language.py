@@ -99,6 +99,8 @@ class LanguageModel:
         """lang_pred, score and rejected of a text column, whole texts.
 
         A text that is null or has no letter is ``und`` with score 0 and rejected.
+        If no language was learned, all others are ``und`` with score 0 and not
+        rejected, as nothing speaks against them.
         """
         def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
@@ -108,6 +110,9 @@ class LanguageModel:
                     if counts is None or not counts.any():
                         rows.append((UNKNOWN, 0.0, True))
                         continue
+                    if not self.languages:
+                        rows.append((UNKNOWN, 0.0, False))
+                        continue
                     p = self.probabilities(counts)
                     rows.append((self.languages[p.argmax()], float(p.max()), self.typicality(counts) < self.rejection))
                 yield pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
@@ -156,8 +161,6 @@ def labelled_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[np.ndarra
     """Subword counts and languages of about ``rows`` labelled texts, the same ones in every run."""
     labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not totals:
-        raise ValueError("no text has a language to learn from")
     share = F.lit(0.0)
     for lang, n in totals.items():
         share = F.when(F.col("lang") == lang, min(1.0, rows / len(totals) / n)).otherwise(share)
@@ -214,8 +217,11 @@ def fit(shares: np.ndarray, langs: np.ndarray, seed: int = 7) -> LanguageModel:
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """A model of the languages that ``lang`` names in a table of doc_id, text and lang."""
-    return fit(*labelled_sample(docs, rows))
+    """A model of the languages that ``lang`` names in a table of doc_id, text and lang; of none if no text is labelled."""
+    shares, langs = labelled_sample(docs, rows)
+    if not len(langs):
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, np.zeros((0, BUCKETS)), 0.0)
+    return fit(shares, langs)
 
 
 def held_out() -> Column:

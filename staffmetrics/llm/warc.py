@@ -156,12 +156,13 @@ def parse_record(record: bytes) -> dict:
 
 
 def earlier_copies(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages whose payload an earlier page has: page_id and refers_to, the smallest page_id with that payload."""
+    """Pages whose payload an earlier page has: page_id, digest and refers_to, the smallest page_id with that payload."""
     digests = stored(pages.select("page_id", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
                      .where(F.col("size") >= least_bytes))
     firsts = stored(digests.groupBy("digest", "size").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"))
-    return digests.join(firsts, ["digest", "size"]).where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(firsts, ["digest", "size"]).where("page_id > refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFrame]:
@@ -169,7 +170,8 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFra
 
     A null html is an empty payload, a null url an empty address.  A row without
     page_id is a response of its own.  Of rows that repeat a page_id with one
-    payload, all are responses or all revisits.
+    payload, all are responses or all revisits; with several payloads, each
+    payload has a response somewhere.
     """
     spark = pages.sparkSession
     folder = new_folder(spark, "warc")
@@ -193,7 +195,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFra
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["file"])
 
     copies = stored(earlier_copies(base, least_bytes))
-    records = base.join(copies, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    records = base.withColumn("digest", F.sha1("payload")).join(copies, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     return folder, stored(records.mapInArrow(write, "file string"))
 
 
@@ -217,7 +219,8 @@ def read_archives(folder: str, archives: DataFrame) -> DataFrame:
                     if rows:
                         yield _batch(rows, names, types)
 
-    return archives.repartition("file").mapInArrow(
+    # A task per archive: the table of names is so small that Spark would otherwise read all archives in one.
+    return archives.repartitionByRange(max(1, archives.count()), "file").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

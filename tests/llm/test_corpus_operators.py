@@ -16,6 +16,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staffmetrics.llm import (components, decontamination, language, licenses, mixing, personal_data, sharding, simhash,
@@ -173,6 +174,24 @@ def test_archives_round_trip(spark):
     assert warc.archive_pages(spark, pages.limit(0)).count() == 0
 
 
+def test_no_payload_is_lost_when_page_ids_repeat(spark):
+    # Made-up pages; page 2 was fetched twice with different contents.
+    pages = spark.createDataFrame([(1, None, "A"), (2, None, "A"), (2, None, "B"), (3, None, "B"), (3, None, "C")],
+                                  "page_id long, url string, html string")
+    got = {(r["page_id"], r["payload_digest"]): (r["record_type"], r["refers_to"]) for r in warc.archive_pages(spark, pages).collect()}
+    digest = lambda text: warc.sha1_base32(text.encode())
+    assert got == {(1, digest("A")): ("response", None), (2, digest("A")): ("revisit", 1), (2, digest("B")): ("response", None),
+                   (3, digest("B")): ("revisit", 2), (3, digest("C")): ("response", None)}
+
+
+def test_archives_are_read_by_a_task_each(spark):
+    pages = spark.range(0, 12, 1, 6).selectExpr("id as page_id", "cast(null as string) as url", "repeat(cast(id as string), 50) as html")
+    folder, archives = warc.write_archives(pages)
+    found = warc.read_archives(folder, archives)
+    assert archives.count() > 3 and found.rdd.getNumPartitions() == archives.count()
+    assert len({r["task"] for r in found.select(F.spark_partition_id().alias("task")).collect()}) > archives.count() / 2
+
+
 def test_damaged_archives_are_refused():
     class Kept(io.BytesIO):
         def close(self):
@@ -268,6 +287,13 @@ def test_texts_in_other_languages_are_rejected(spark, data_root, learned):
     assert len(foreign) > 10 and sum(foreign) >= 0.95 * len(foreign)
 
 
+def test_languages_without_labels(spark):
+    docs = texts_table(spark, ["some words", "", None, "123"]).withColumn("lang", F.lit(None).cast("string"))
+    got = {r["doc_id"]: (r["lang_pred"], r["score"], r["rejected"]) for r in language.predicted_languages(docs).collect()}
+    assert got == {0: ("und", 0.0, False), 1: ("und", 0.0, True), 2: ("und", 0.0, True), 3: ("und", 0.0, True)}
+    assert language.predicted_languages(docs.limit(0)).count() == 0
+
+
 def test_top_products_equal_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", 200)
     r = np.random.default_rng(3)
