@@ -295,7 +295,7 @@ def test_languages_without_labels(spark):
 
 
 def test_top_products_equal_all_products(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", 200)
+    monkeypatch.setattr(vector_search, "FIRST_CANDIDATES", 40)
     r = np.random.default_rng(3)
     vectors = [x.tolist() for x in r.normal(size=(600, 12)).round(1)]
     vectors[5:40] = [vectors[5]] * 35
@@ -314,6 +314,21 @@ def test_top_products_equal_all_products(spark, monkeypatch):
     assert [(r["query_id"], r["vec_id"]) for r in few] == [(0, 1)]
 
 
+def test_vector_search_stops_early_where_few_components_decide():
+    r = np.random.default_rng(4)
+    # Components get smaller and smaller, and few are large.
+    vectors = (r.pareto(2, size=(5000, 12)) * 1000 / 4.0 ** np.arange(12)).astype(np.int64)
+    lists = vector_search.SortedLists(np.arange(5000), vectors)
+    for i in range(20):
+        ids, scores = lists.best(vectors[i], i, 10)
+        every = vectors @ vectors[i]
+        every[i] = -1
+        assert ids.tolist() == np.lexsort((np.arange(5000), -every))[:10].tolist() and scores.tolist() == every[ids].tolist()
+        # With the k-th score known from elsewhere only better ones come back.
+        assert lists.best(vectors[i], i, 10, int(scores[3]))[0].tolist() == ids[scores >= scores[3]].tolist()
+    assert lists.scored < 40 * 5000 / 4
+
+
 def plain_overlap(text, items):
     find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = find(text), set(), set()
