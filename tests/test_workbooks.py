@@ -81,3 +81,41 @@ def test_pay_lines(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("p", "Luxembourg", 2023, 0, 4, "Clerk", 3.0, None, 5.5),
         ("p", "Luxembourg", 2025, 12, 4, "Analyst", None, 7.0, None)]
+
+
+def hr_rows(spark, *lines):
+    return rows(spark, *((book, "x", pos, sheet, at, cells) for book, pos, sheet, at, cells in lines))
+
+
+def test_plain_sheets_follow_their_own_headers(spark):
+    # All rows are made up for the test.
+    columns, optional = {"a": "A", "b": "B é", "c": "C"}, ("c",)
+    found = wb.sheet_lines(hr_rows(
+        spark,
+        ("one", 0, "Notice", 0, ["A", "B é", "C"]), ("one", 0, "Notice", 1, ["not", "this", "one"]),
+        ("one", 1, "Data", 0, [" B é\xa0", None, "A", "A", "Remark"]),
+        ("one", 1, "Data", 1, [" 1 ", "x", "2", "3", None]), ("one", 1, "Data", 2, ["1"]), ("one", 1, "Data", 3, ["1"]),
+        ("one", 1, "Data", 4, ["\xa0", "x", "", "3", "remark"]), ("one", 1, "Data", 9, []),
+        ("two", 0, "Data", 0, ["C", "a", "A", "B é"]), ("two", 0, "Data", 1, ["5", "6", "7", "8"]),
+    ), "Data", columns, optional)
+    assert sorted(map(tuple, found.collect())) == [
+        ("one", 1, "2", " 1 ", None), ("one", 2, None, "1", None), ("one", 3, None, "1", None), ("two", 1, "7", "8", "5")]
+    with pytest.raises(ValueError, match=r"case \(A\), other \(sheet\), twice \(A, B é\)"):
+        wb.sheet_lines(hr_rows(spark, ("case", 0, "Data", 0, ["a", "B é"]), ("other", 0, "data", 0, ["A", "B é"]),
+                               ("twice", 0, "Data", 0, ["C"]), ("fine", 0, "Data", 0, ["A", "B é"])), "Data", columns, optional)
+
+
+def test_survey_answers_stand_under_questions(spark):
+    # Questions and answers are made up for the test.
+    useful, advise = "Utilisez-vous les connaissances acquises ?", " Recommanderiez-vous  ce stage à un collègue ?"
+    header = ["Date", advise, "Matricule", "Autre question ?", useful]
+    found = wb.survey_lines(hr_rows(
+        spark, ("s", 0, "Data", 0, header), ("s", 0, "Data", 1, ["d", "Oui", "7", "Non", None]), ("s", 0, "Data", 2, ["d", None, "8"]),
+        ("s", 0, "Data", 3, ["d", " ", None, "Non", " "]), ("s", 0, "Data", 4, [None, None, None, None, "Non"])))
+    assert [(r["row_pos"], r["employee_ref"], r["response_date"], r["status"], r["answers"]) for r in found.orderBy("row_pos").collect()] == [
+        (1, "7", "d", None, ["Oui", None]), (2, "8", "d", None, [None, None]), (4, None, None, None, [None, "Non"])]
+    with pytest.raises(ValueError, match="none, unnamed"):
+        try:
+            wb.survey_lines(hr_rows(spark, ("none", 0, "Data", 0, ["Matricule", "Avis ?"]), ("unnamed", 0, "Data", 0, [useful])))
+        except ValueError as e:
+            raise ValueError(str(e).replace(" (any question)", "").replace(" (Matricule)", "")) from e
