@@ -29,6 +29,7 @@ from staffmetrics.params import (
 )
 from staffmetrics.plans import decisions as de
 from staffmetrics.plans import absence as ab
+from staffmetrics.plans import assets as hv
 from staffmetrics.plans import learning as le
 from staffmetrics.plans import risk as rk
 from staffmetrics.plans import roles as ro
@@ -291,6 +292,10 @@ class Workspace:
     def country_year_summary(self) -> DataFrame:
         return ro.country_year_summary(self.role_cost)
 
+    @cached_property
+    def asset_value(self) -> DataFrame:
+        return hv.human_asset_value(self.employee_year_roles, self.compensation_long)
+
     # predictive layer
     @cached_property
     def attrition_dataset(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staffmetrics.ml import attrition as ml
 from staffmetrics.ml import segments as sg
 from staffmetrics.plans import absence as ab
+from staffmetrics.plans import assets as hv
 from staffmetrics.plans import audits as au
 from staffmetrics.plans import decisions as de
 from staffmetrics.plans import erasure as er
@@ -498,3 +499,12 @@ def feature_drift(spark: SparkSession, base_dir: str, ws: Workspace | None = Non
 def erasure_schedule(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     ws = _ws(spark, base_dir, ws)
     return er.erasure_schedule(ws.raw, materialize(er.erase_months(_labelled_panel(ws)[1])))
+
+
+def human_asset_value(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Discounted pay expected from today's employees, per role; ``human_asset_total`` adds it up."""
+    return _ws(spark, base_dir, ws).asset_value
+
+
+def human_asset_total(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
+    return hv.human_asset_total(_ws(spark, base_dir, ws).asset_value)
