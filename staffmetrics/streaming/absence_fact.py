@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,23 +31,11 @@ from staffmetrics.plans import absence as ab
 from staffmetrics.sources import canonical as cn
 from staffmetrics.sources.sinks import materialize
 from staffmetrics.sources.tables import RAW_SCHEMAS, conform
+from staffmetrics.streaming.parts import part_folders, publish_parts
 
 FACT_SCHEMA = ("employee_id string, period date, year int, country string, entity string, job string, "
                "reason_group string, reason_detail string, total_absence_days double")
 FACT_COLUMNS = (*ab.FACT_KEYS, "total_absence_days")
-LOG_SCHEMA = "batch long, month string, folder string"
-
-
-def _month_folders(spark: SparkSession, fact_path: str) -> tuple[int, dict[str, str]]:
-    """The last applied batch (-1 before the first) and the folder that holds each month."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{fact_path}/log")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return -1, {}
-    rows = log.groupBy("month").agg(F.max("batch").alias("batch"), F.max_by("folder", "batch").alias("folder")).collect()
-    return max((r["batch"] for r in rows), default=-1), {r["month"]: r["folder"] for r in rows}
 
 
 def _read_months(spark: SparkSession, fact_path: str, folders: dict[str, str]) -> DataFrame:
@@ -60,7 +47,7 @@ def _read_months(spark: SparkSession, fact_path: str, folders: dict[str, str]) -
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The maintained fact table with its published columns (empty before the first batch)."""
-    return _read_months(spark, fact_path, _month_folders(spark, fact_path)[1])
+    return _read_months(spark, fact_path, part_folders(spark, fact_path)[1])
 
 
 def batch_sums(canonical: DataFrame, dimension: DataFrame, params: AbsenceParams | None = None) -> DataFrame:
@@ -69,16 +56,10 @@ def batch_sums(canonical: DataFrame, dimension: DataFrame, params: AbsenceParams
     return ab.absence_fact(ab.absence_standardized(canonical, p), dimension, p)
 
 
-def _publish(spark: SparkSession, fact_path: str, batch_id: int, months: list[str], folder: str) -> None:
-    """Let the batch count: one new file in the log, which appears whole or not at all."""
-    rows = spark.createDataFrame([(batch_id, month, folder) for month in months], LOG_SCHEMA)
-    rows.coalesce(1).write.mode("append").parquet(f"{fact_path}/log")
-
-
 def upsert_batch(delta: DataFrame, batch_id: int, fact_path: str) -> None:
     """Add one batch's fact sums to the stored fact table, unless the batch was applied before."""
     spark = delta.sparkSession
-    last, folders = _month_folders(spark, fact_path)
+    last, folders = part_folders(spark, fact_path)
     if batch_id <= last:
         return
     delta = materialize(delta.select(*FACT_COLUMNS))
@@ -91,7 +72,7 @@ def upsert_batch(delta: DataFrame, batch_id: int, fact_path: str) -> None:
     folder = f"batch-{batch_id}-{uuid.uuid4().hex}"
     # Rebalancing gives small months one file and splits large ones over several tasks.
     merged.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(f"{fact_path}/{folder}")
-    _publish(spark, fact_path, batch_id, months, folder)
+    publish_parts(spark, fact_path, batch_id, months, folder)
 
 
 def start_absence_fact_stream(spark: SparkSession, lines_dir: str, dimension: DataFrame, fact_path: str,

@@ -96,14 +96,14 @@ def test_stop_within_a_batch_loses_and_repeats_nothing(spark, monkeypatch, after
         return {tuple(r)[:-1]: r["total_absence_days"] for r in read_fact(spark, f"{root}/fact").collect()}
 
     deliver(raw.filter("source_file = 'absences_2023.xlsx'"))
-    before, publish = total(), stream._publish
+    before, publish = total(), stream.publish_parts
 
     def stopped(*args):
         if after_publishing:
             publish(*args)
         raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(stream, "_publish", stopped)
+    monkeypatch.setattr(stream, "publish_parts", stopped)
     with pytest.raises(StreamingQueryException):
         deliver(raw.filter("source_file = 'corrections.xlsx'"))
     monkeypatch.undo()
