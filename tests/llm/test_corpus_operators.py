@@ -487,3 +487,22 @@ def test_contiguous_shards_have_the_smallest_capacity(spark):
 
     best = next(c for c in range(max(sizes), sum(sizes)) if needed(c) <= 7)
     assert max(sum(s for s, o in zip(sizes, order) if o == k) for k in range(7)) == best
+
+
+def test_labelers_add_credentials_accounts_and_ids_but_no_other_codes(spark):
+    # All keys, tokens, numbers and addresses are made up for this test; the account number is a published example.
+    r = random.Random(12)
+    code = lambda n, signs="0123456789abcdef": "".join(r.choice(signs) for _ in range(n - 4)) + "1a2b"
+    kept = ["api_key = \"%s\"" % code(40), "password=%s" % code(18), "key AKIA%s here" % "7Q2WX9KD3MZ5RT8B", "IBAN: DE89 3704 0044 0532 0130 00",
+            "SSN: 123-45-6789", "mail jo [at] example [dot] com"]
+    other = ["commit %s" % code(40), "sha256: %s" % code(64), "IBAN: DE88 3704 0044 0532 0130 00", "id 000-12-0000", "see chapter2of-the-manual",
+             "covid19-vaccination", "photo %s.jpg" % code(24), "ring2024-conference"]
+    other += [code(30) for _ in range(40)]
+    common = [f"write to a{i}@b.org, 10.0.0.{i} or +1 (212) 555-0{100 + i}" for i in range(50)]
+    rows = {x["doc_id"]: x for x in personal_data.personal_data(texts_table(spark, kept + other + common)).collect()}
+    added = [rows[i]["n_added"] for i in range(len(rows))]
+    assert added == [1] * len(kept) + [0] * (len(other) + len(common))
+    kinds = [rows[i]["spans"].split(":")[0] for i in range(len(kept))]
+    assert kinds == ["secret", "secret", "secret", "account", "national_id", "email"]
+    start, end = map(int, rows[0]["spans"].split(":")[1:])
+    assert kept[0][start - 1] + kept[0][end] == '""'
