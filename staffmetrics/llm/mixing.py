@@ -87,7 +87,8 @@ def mixture(plan: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("number", "part").orderBy("key", "block")) - 1
     permuted = blocks.withColumn("place", place).join(_offsets(blocks, F.lit(1)), ["number", "part"]).select(
         "number", "block", (F.col("offset") + F.col("place")).alias("index"))
-    return slots.join(permuted, ["number", "index"]).select("shard", "number", "slot", "block")
+    # Spark takes the slots to be as few as the sources they are made of, and would send all of them to every task.
+    return slots.join(permuted.hint("merge"), ["number", "index"]).select("shard", "number", "slot", "block")
 
 
 def taken_pieces(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staffmetrics.llm import (components, decontamination, language, licenses, mixing, personal_data, sharding, simhash,
-                              token_store, vector_search, warc)
+                              storage, token_store, vector_search, warc)
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven wizards box with liquid jugs near old stone bridges".split()
 LONG = " ".join(WORDS[i * i % len(WORDS)] for i in range(30000))
@@ -254,6 +254,15 @@ def test_mix_meets_targets(spark):
     assert words == {i: r["taken"] for i, r in got.items() if r["taken"]}
 
 
+def test_mix_sends_no_slots_to_every_task(spark):
+    docs = texts_table(spark, [prose(i, 200) for i in range(20)], source=["a"] * 20)
+    sizes = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
+    blocks = mixing.mixture(storage.stored(mixing.source_plan(sizes)))
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [number" in plan
+    assert plan.count("BroadcastExchange") <= 1, "only the totals of the parts are few whatever the size of the corpus"
+
+
 def test_mixed_texts_keep_documents_without_id(spark):
     docs = spark.createDataFrame([(None, prose(1, 90), "a"), (None, prose(2, 90), "a"), (3, prose(3, 90), "a")],
                                  "doc_id long, text string, source string")
