@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staffmetrics.ml import attrition as ml
 from staffmetrics.ml import segments as sg
-from staffmetrics.operators.ordered import dedupe_ordered, latest_rows
+from staffmetrics.operators.ordered import dedupe_ordered, first_by_row, last_by_row, latest_rows
 from staffmetrics.operators.panel import forward_absence_label
 from staffmetrics.operators.stats import equal_width_histogram, exact_quantile, exact_quantiles, rank_cutoff
 from staffmetrics.params import DEFAULT_LEVERS, ModelParams
@@ -185,3 +185,14 @@ def test_recommendation_rules_first_match(spark):
     summary = {r["recommended_program"]: r for r in de.program_summary(de.recommendations(preds, risk, baseline)).collect()}
     assert summary["Total"]["employees"] == 7
     assert summary["Total"]["total_indicative_cost_eur"] == pytest.approx(sum(r["indicative_cost_eur"] for r in recs.values()))
+
+
+def test_first_line_per_key_sorts_nothing_before_the_shuffle(spark):
+    df = spark.createDataFrame([("a", 1, 2, "late"), ("a", 1, 1, "early"), ("b", 1, 3, "only"), (None, 1, 5, "no id")],
+                               "k string, m int, row_id int, v string")
+    first, last = first_by_row(df, ["k", "m"]), last_by_row(df, ["k", "m"])
+    assert sorted(r["v"] for r in first.collect()) == ["early", "no id", "only"]
+    assert sorted(r["v"] for r in last.collect()) == ["late", "no id", "only"]
+    for picked in (first, last):
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert "Sort [" not in plan.rsplit("Exchange", 1)[1]
