@@ -55,6 +55,16 @@ def test_parse_date_layouts(spark):
     assert month_first == [dt.date(2023, 1, 2), None]
 
 
+def test_parse_date_allows_blanks_around_and_nothing_else(spark):
+    values = ["\u00a02023-02-01 08:30\n", "\t1/2/2023 ", "x2023-02-01", "2023-2-1", "1/2/20231", "2023", ""]
+    assert one_col(spark, values, C.parse_date) == [dt.date(2023, 2, 1)] * 2 + [None] * 5
+
+
+def test_parse_date_searches_a_text_once(spark, capsys):
+    spark.range(1).select(F.col("id").cast("string").alias("c")).select(C.parse_date("c")).explain()
+    assert capsys.readouterr().out.count("regexp_") == 1
+
+
 def test_months_diff_floors_at_zero(spark):
     df = spark.createDataFrame(
         [(dt.date(2020, 1, 31), dt.date(2021, 3, 1)), (dt.date(2022, 5, 1), dt.date(2021, 1, 1)), (None, dt.date(2021, 1, 1))],
