@@ -61,7 +61,7 @@ def test_parse_date_allows_blanks_around_and_nothing_else(spark):
 
 
 def test_parse_date_searches_a_text_once(spark, capsys):
-    spark.range(1).select(F.col("id").cast("string").alias("c")).select(C.parse_date("c")).explain()
+    spark.range(1).select(F.col("id").cast("string").alias("c")).select(C.parse_date("c").alias("day")).explain()
     assert capsys.readouterr().out.count("regexp_") == 1
 
 
