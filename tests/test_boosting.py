@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staffmetrics.ml.boosting import BoostedTrees, feature_cuts, fit_boosted_trees
+from staffmetrics.ml.boosting import BINS, BoostedTrees, _level_rows, _pair_rows, feature_cuts, fit_boosted_trees, nodes_of
 
 FEATURES = ("months", "score", "same")
 
@@ -58,3 +58,16 @@ def test_bins_are_few_and_keep_all_of_few_values(spark):
     many, few, rare = feature_cuts(rows, ["many", "few", "rare"])
     assert len(many) == 31 and np.abs(np.diff(many) - 5000 / 32).max() < 10
     assert few.tolist() == [0, 1, 2, 3, 4, 5] and rare.tolist() == [0]
+
+
+def test_first_levels_take_their_rows_from_pairs_of_features(spark):
+    random = np.random.default_rng(3)
+    parts = [random.integers(0, BINS, (3, n), dtype=np.uint8) for n in (500, 70, 1)]
+    pairs = _pair_rows(spark.sparkContext.parallelize([(bins, None, None) for bins in parts], 2))
+    bins = np.concatenate(parts, axis=1)
+    for feature, cut in ((2, 11), (0, 0), (1, BINS)):
+        split = np.array([feature]), np.array([cut])
+        for level in (0, 1):
+            node = nodes_of(bins, *split, level)
+            want = [[np.bincount(own[node == i], minlength=BINS).tolist() for i in range(2**level)] for own in bins]
+            assert _level_rows(pairs, *split, level).tolist() == want
