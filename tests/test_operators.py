@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staffmetrics.ml import attrition as ml
 from staffmetrics.ml import segments as sg
 from staffmetrics.operators.ordered import dedupe_ordered, first_by_row, last_by_row, latest_rows
-from staffmetrics.operators.panel import forward_absence_label
+from staffmetrics.operators.panel import forward_absence_label, observed_months, trailing_sums
 from staffmetrics.operators.stats import equal_width_histogram, exact_quantile, exact_quantiles, rank_cutoff
 from staffmetrics.params import DEFAULT_LEVERS, ModelParams
 from staffmetrics.plans import decisions as de
@@ -196,3 +196,16 @@ def test_first_line_per_key_sorts_nothing_before_the_shuffle(spark):
     for picked in (first, last):
         plan = picked._jdf.queryExecution().executedPlan().toString()
         assert "Sort [" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_leave_label_finds_the_panel_in_place(spark):
+    rows = spark.createDataFrame([(1, "a", dt.date(2024, 1, 1)), (2, "a", dt.date(2024, 1, 1)), (3, "a", dt.date(2024, 2, 1))],
+                                 "row_id long, employee_id string, period date")
+    events = spark.createDataFrame([("a", dt.date(2024, 1, 1), 2.0), ("a", dt.date(2024, 2, 1), 3.0)],
+                                   "employee_id string, period date, days double")
+    panel = first_by_row(rows, ["employee_id", "period"], deal_by=["employee_id"])
+    calendar = observed_months(rows).localCheckpoint()
+    summed = trailing_sums(forward_absence_label(panel, calendar=calendar), events, ["days"], calendar=calendar)
+    # Once when it is read, and once when the events are put among its months.
+    assert summed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(employee_id") == 2
+    assert sorted((r["row_id"], r["days_12m"]) for r in summed.collect()) == [(1, 2.0), (3, 5.0)]
