@@ -12,7 +12,7 @@ from staffmetrics.operators import members, stats
 from staffmetrics.plans.absence import absence_cells
 from staffmetrics.plans.workspace import Workspace
 from staffmetrics.sources import published, tables
-from staffmetrics.sources.dealt import deal
+from staffmetrics.sources.dealt import LINES_PER_PARTITION, deal, make_room
 from staffmetrics.sources.sinks import materialize
 from tests.conftest import assert_same_rows, rows_of
 
@@ -42,6 +42,22 @@ def test_dealing_keeps_null_keys_and_repeated_rows(spark):
     assert rows_of(table) == sorted(((x, key) for key, x in rows), key=repr)
 
 
+def test_tasks_over_large_staff_tables_get_no_more_lines(spark, tmp_path):
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(3 * LINES_PER_PARTITION + 1).select(
+        F.col("id").alias("row_id"), F.lit("France").alias("country"), F.lit("2024-01-01").cast("date").alias("period"),
+        F.col("id").cast("string").alias("employee_id")).write.parquet(f"{tmp_path}/staff_months.parquet")
+    try:
+        spark.conf.set(name, 2)
+        panel = Workspace(spark, str(tmp_path)).employee_month
+        assert int(spark.conf.get(name)) == 4
+        assert len(deal(panel, "employee_id").inputFiles()) == 4
+        make_room(spark.range(10), 5)
+        assert int(spark.conf.get(name)) == 4
+    finally:
+        spark.conf.set(name, before)
+
+
 def months(spark, *values):
     return spark.createDataFrame([(v, i) for i, v in enumerate(values)], "month string, n int").select(
         F.to_date("month").alias("period"), "n")
