@@ -18,7 +18,7 @@ compared AS (
     FROM matched WHERE expected IS NOT NULL GROUP BY ALL
 )
 SELECT c.year, c.country, count(*) FILTER (c.trained = 1) AS trained, count(*) FILTER (c.trained = 0) AS untrained,
-       coalesce(any_value(m.matched), 0) AS matched, round(any_value(m.actual), 6) AS change_trained,
-       round(any_value(m.expected), 6) AS change_expected, round(any_value(m.actual - m.expected), 6) AS uplift
+       coalesce(any_value(m.matched), 0) AS matched, round(round(any_value(m.actual), 10), 6) AS change_trained,
+       round(round(any_value(m.expected), 10), 6) AS change_expected, round(round(any_value(m.actual - m.expected), 10), 6) AS uplift
 FROM changes c LEFT JOIN compared m ON m.year = c.year AND m.country IS NOT DISTINCT FROM c.country
 GROUP BY c.year, c.country
