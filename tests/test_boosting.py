@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staffmetrics.ml.boosting import BINS, BoostedTrees, _level_rows, _pair_errors, _pair_rows, _sides, feature_cuts, fit_boosted_trees, nodes_of
+from staffmetrics.ml.boosting import BINS, BoostedTrees, _errors_of_levels, _level_rows, _pair_rows, feature_cuts, fit_boosted_trees, nodes_of
 
 FEATURES = ("months", "score", "same")
 
@@ -73,23 +73,24 @@ def test_first_levels_take_their_rows_from_pairs_of_features(spark):
             assert _level_rows(pairs, *split, level).tolist() == want
 
 
-def test_levels_below_splits_on_one_feature_take_their_sums_from_pairs(spark):
+def test_all_levels_below_splits_on_one_feature_are_added_up_at_once(spark):
     random = np.random.default_rng(4)
     parts = [(random.integers(0, BINS, (3, n), dtype=np.uint8), random.choice(np.array([-1, 1], dtype=np.int8), n), np.zeros(n))
              for n in (400, 90)]
     blocks = spark.sparkContext.parallelize(parts, 2)
     bins, labels = np.concatenate([p[0] for p in parts], axis=1), np.concatenate([p[1] for p in parts])
-    pairs, errors = _pair_rows(blocks), _pair_errors(blocks, [], True, 1, 3)
     # The last node stays whole, which is written as a cut of feature 0 beyond all bins.
     feature, cut = np.array([1, 1, 0]), np.array([17, 4, BINS])
+    pairs, errors = _pair_rows(blocks), _errors_of_levels(blocks, [], feature, cut, 3)
     for level in (0, 1, 2):
         node = nodes_of(bins, feature, cut, level)
-        for table, weights in ((pairs[1], np.ones(len(labels))), (errors, labels)):
+        # Without trees so far, an error is twice the label.
+        for got, weights in ((_level_rows(pairs, feature, cut, level), np.ones(len(labels))), (errors[level], 2 * labels)):
             want = [[np.bincount(own[node == i], weights[node == i], BINS).tolist() for i in range(2**level)] for own in bins]
-            assert _sides(table, feature, cut, level).tolist() == want
+            assert got.tolist() == want
 
 
-def test_trees_that_split_one_feature_read_the_rows_once_each(spark):
+def test_trees_that_split_one_feature_read_the_rows_twice_each(spark):
     rows = spark.range(2000).selectExpr("cast(id % 20 as double) months", "1D score", "2D same",
                                         "cast(id % 20 > 8 and id % 3 > 0 or id % 20 = 4 as int) y").coalesce(2)
     cuts, jobs = feature_cuts(rows, FEATURES), {}
@@ -98,4 +99,4 @@ def test_trees_that_split_one_feature_read_the_rows_once_each(spark):
         fit_boosted_trees(rows, FEATURES, "y", cuts, trees, 3, 0.1)
         jobs[trees] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trees {trees}"))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert jobs[7] - jobs[1] == 6
+    assert jobs[7] - jobs[1] == 12
